@@ -17,6 +17,7 @@ from mobility.operators import stats
 from mobility.operators import trips as trip_ops
 from mobility.operators.views import filter_month
 from mobility.plans import inputs
+from mobility.plans.cleaning import CLEAN_CENSUS_SQL, TRACT_MONTH_AGGREGATE_SQL
 from mobility.schemas import (
     CENSUS_DATASET,
     CENSUS_REQUIRED_COLUMNS,
@@ -229,3 +230,113 @@ def profile_demand_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_demand_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As the exact profile, with sketch-estimated distinct counts."""
     return stats.profile_columns(inputs.demand(spark, tables_dir), DEMAND_COLUMNS, exact=False)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their names. Tests run it next to the Spark jobs and compare the results.
+
+BUILD_DEMAND_SQL = f"""
+SELECT m.tract_id, m.month, m.trip_count,
+       CAST(m.trip_count AS DOUBLE) / c.total_pop AS trips_per_capita,
+       CAST(m.trip_count AS DOUBLE) / c.households AS trips_per_household,
+       m.total_revenue, m.avg_trip_miles, m.avg_trip_minutes, m.avg_trip_total, m.avg_tip_rate,
+       c.total_pop, c.households, c.commuters_16_over,
+       c.car_share, c.transit_share, c.walk_share, c.work_home_share, c.no_car_share,
+       c.children_share, c.in_school_share, c.median_income, c.income_per_capita, c.bachelors_rate
+FROM ({TRACT_MONTH_AGGREGATE_SQL}) m
+JOIN ({CLEAN_CENSUS_SQL}) c ON m.tract_id = c.tract_id
+"""
+
+# The published CSV, the loaded table and the round trip all hold the demand rows.
+EXPORT_DEMAND_CSV_SQL = BUILD_DEMAND_SQL
+REFRESH_DEMAND_SQL = BUILD_DEMAND_SQL
+DEMAND_CSV_ROUND_TRIP_SQL = BUILD_DEMAND_SQL
+
+LOADED_ROW_COUNT_SQL = f"SELECT count(*) AS rows_loaded FROM ({BUILD_DEMAND_SQL})"
+
+MATERIALIZE_DASHBOARD_EXTRACT_SQL = f"""
+SELECT * FROM ({BUILD_DEMAND_SQL}) WHERE month BETWEEN 1 AND 12 OR month IS NULL
+"""
+
+MONTHLY_DEMAND_TOTALS_SQL = f"""
+SELECT month, count(*) AS n_rows, count(DISTINCT tract_id) AS n_tracts,
+       sum(trip_count) AS trip_count, sum(total_revenue) AS total_revenue
+FROM ({BUILD_DEMAND_SQL})
+GROUP BY month
+"""
+
+DEMAND_MONTH_COVERAGE_SQL = f"""
+SELECT tract_id, count(DISTINCT month) AS n_months,
+       list_filter(CAST(range(1, 13) AS INTEGER[]), lambda m: NOT list_contains(list(month), m)) AS missing_months
+FROM ({BUILD_DEMAND_SQL})
+GROUP BY tract_id
+"""
+
+PROFILE_DEMAND_EXACT_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(DISTINCT {f.name}) AS n_distinct, "
+    f"count(*) - count({f.name}) AS n_null, "
+    + (
+        "CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value"
+        if f.name == "tract_id"
+        else f"CAST(min({f.name}) AS DOUBLE) AS min_value, CAST(max({f.name}) AS DOUBLE) AS max_value"
+    )
+    + f" FROM ({BUILD_DEMAND_SQL})"
+    for f in DEMAND_SCHEMA.fields
+)
+
+# Staged lines split into cleaned text fields: enclosing quotes removed, spaces
+# trimmed, '', 'NULL' and 'null' read as NULL.
+_STAGED_FIELDS_SQL = """
+SELECT file_name, line_no, line,
+       line_no <> 1 AND trim(line, ' ') <> '' AS is_data,
+       len(string_split(line, ',')) AS n_fields,
+       list_transform(string_split(line, ','), lambda f:
+         CASE WHEN trim(CASE WHEN len(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                             THEN f[2:len(f) - 1] ELSE f END, ' ') IN ('', 'NULL', 'null') THEN NULL
+              ELSE trim(CASE WHEN len(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                             THEN f[2:len(f) - 1] ELSE f END, ' ') END) AS v
+FROM staged_csv_lines
+"""
+
+
+def _staged_check_sql() -> str:
+    checks = ["n_fields = 23"]
+    for i, f in enumerate(DEMAND_SCHEMA.fields, start=1):
+        v = f"v[{i}]"
+        kind = f.dataType.simpleString()
+        if f.name == "tract_id":
+            checks.append(f"({v} IS NULL OR length({v}) <= 11)")
+        elif f.name == "month":
+            checks.append(f"({v} IS NULL OR regexp_full_match({v}, '[+-]?[0-9]{{1,2}}'))")
+        elif kind == "bigint":
+            checks.append(
+                f"({v} IS NULL OR (regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL))"
+            )
+        else:
+            checks.append(f"({v} IS NULL OR TRY_CAST({v} AS DOUBLE) IS NOT NULL)")
+    return " AND ".join(checks)
+
+
+_STAGED_PARSED_SQL = f"""
+SELECT *, is_data AND NOT coalesce({_staged_check_sql()}, false) AS is_bad
+FROM ({_STAGED_FIELDS_SQL})
+"""
+
+VALIDATE_STAGED_CSV_SQL = f"""
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_data) AS n_data_lines,
+       count(*) FILTER (WHERE is_bad) AS n_bad_lines,
+       min(line_no) FILTER (WHERE is_bad) AS first_bad_line,
+       count(*) FILTER (WHERE is_bad) = 0 AS loadable
+FROM ({_STAGED_PARSED_SQL})
+GROUP BY file_name
+"""
+
+LOAD_DEMAND_CSV_SQL = f"""
+SELECT file_name, line_no,
+       {", ".join(
+           f"CAST(v[{i}] AS {'VARCHAR' if f.name == 'tract_id' else f.dataType.simpleString().upper().replace('INT', 'INTEGER').replace('BIGINTEGER', 'BIGINT')}) AS {f.name}"
+           for i, f in enumerate(DEMAND_SCHEMA.fields, start=1))}
+FROM ({_STAGED_PARSED_SQL})
+WHERE is_data AND file_name NOT IN (SELECT file_name FROM ({_STAGED_PARSED_SQL}) WHERE is_bad)
+"""

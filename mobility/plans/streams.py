@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mobility.plans import inputs
+from mobility.plans.cleaning import CLEAN_TRIPS_SQL, TRACT_MONTH_AGGREGATE_SQL
 from mobility.session import new_work_dir
 from mobility.streaming.trips import (
     read_latest_aggregate,
@@ -50,3 +51,8 @@ def stream_tract_month_aggregate(
     )
     query.awaitTermination()
     return read_latest_aggregate(spark, f"{root}/aggregate_log")
+
+
+# Reference SQL: once every trip has arrived, the streams hold the batch results.
+STREAM_CLEAN_TRIPS_SQL = CLEAN_TRIPS_SQL
+STREAM_TRACT_MONTH_AGGREGATE_SQL = TRACT_MONTH_AGGREGATE_SQL
