@@ -84,21 +84,52 @@ def _unquote_trim(raw: Column) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
-def _field_check(name: str, data_type: T.DataType, value: Column) -> tuple[Column, Column]:
-    """(typed value, is valid) for one cleaned text field; NULL is always valid."""
-    if isinstance(data_type, T.StringType):
-        limit = TEXT_MAX_LENGTH.get(name)
-        ok = F.lit(True) if limit is None else F.length(value) <= limit
-        return value, value.isNull() | ok
-    if isinstance(data_type, T.IntegerType) and name in SMALL_INT_DIGITS:
-        digits = SMALL_INT_DIGITS[name]
-        ok = value.rlike(rf"^[+-]?[0-9]{{1,{digits}}}$")
-        return F.when(ok, value.try_cast("int")), value.isNull() | ok
-    if isinstance(data_type, (T.IntegerType, T.LongType)):
-        typed = F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast(data_type.simpleString()))
-        return typed, value.isNull() | typed.isNotNull()
-    typed = value.try_cast(data_type.simpleString())
-    return typed, value.isNull() | typed.isNotNull()
+def _kind(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.StringType):
+        return "text"
+    if isinstance(field.dataType, T.IntegerType) and field.name in SMALL_INT_DIGITS:
+        return "small_int"
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        return "integer"
+    return "number"
+
+
+def _all_fields(fields: Column, positions: list[int], test) -> Column:
+    """True when ``test`` holds for every field at ``positions`` (NULL fields pass)."""
+    if not positions:
+        return F.lit(True)
+    return F.forall(
+        F.array(*[F.lit(p) for p in positions]),
+        lambda p: F.get(fields, p).isNull() | test(F.get(fields, p)),
+    )
+
+
+def _line_is_valid(fields: Column, schema: T.StructType) -> Column:
+    """Whether a line's cleaned fields fit the schema: field count, id length, month, numbers.
+
+    Fields of one kind are checked together by one array predicate, which keeps
+    the generated code small however many columns the table has.
+    """
+    kinds = {}
+    for i, field in enumerate(schema.fields):
+        kinds.setdefault(_kind(field), []).append(i)
+    valid = F.size(fields) == F.lit(len(schema.fields))
+    for i, field in enumerate(schema.fields):
+        limit = TEXT_MAX_LENGTH.get(field.name)
+        if limit is not None:
+            valid = valid & _all_fields(fields, [i], lambda v, n=limit: F.length(v) <= n)
+        digits = SMALL_INT_DIGITS.get(field.name)
+        if digits is not None and _kind(field) == "small_int":
+            valid = valid & _all_fields(fields, [i], lambda v, d=digits: v.rlike(rf"^[+-]?[0-9]{{1,{d}}}$"))
+    valid = valid & _all_fields(
+        fields,
+        kinds.get("integer", []),
+        lambda v: v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull(),
+    )
+    valid = valid & _all_fields(
+        fields, kinds.get("number", []), lambda v: v.try_cast("double").isNotNull()
+    )
+    return valid
 
 
 def parse_demand_lines(lines: DataFrame, schema: T.StructType = DEMAND_SCHEMA) -> DataFrame:
@@ -106,35 +137,24 @@ def parse_demand_lines(lines: DataFrame, schema: T.StructType = DEMAND_SCHEMA) -
 
     Adds ``is_data`` (not the header line 1, not blank), ``is_bad`` (a data line
     that fails a rule) and one typed column per schema field. The line is split
-    once and each field cleaned once, in separate projections, so the checks
-    read cleaned values instead of re-splitting the line per field.
+    and its fields cleaned once, as an array, before the checks read it.
     """
-    names = schema.fieldNames()
-    split = lines.select(
+    parsed = lines.select(
         "file_name",
         F.col("line_no").cast("long").alias("line_no"),
         ((F.col("line_no") != 1) & (F.trim(F.col("line")) != "")).alias("is_data"),
-        F.split(F.col("line"), ",", -1).alias("_fields"),
+        F.transform(F.split(F.col("line"), ",", -1), _unquote_trim).alias("_fields"),
     )
-    cleaned = split.select(
+    fields = F.col("_fields")
+    return parsed.select(
         "file_name",
         "line_no",
         "is_data",
-        (F.size("_fields") == F.lit(len(names))).alias("_width_ok"),
-        *[_unquote_trim(F.get(F.col("_fields"), i)).alias(f"_raw_{i}") for i in range(len(names))],
-    )
-    typed = []
-    valid = F.col("_width_ok")
-    for i, field in enumerate(schema.fields):
-        column, ok = _field_check(field.name, field.dataType, F.col(f"_raw_{i}"))
-        typed.append(column.cast(field.dataType).alias(field.name))
-        valid = valid & ok
-    return cleaned.select(
-        "file_name",
-        "line_no",
-        "is_data",
-        (F.col("is_data") & ~valid).alias("is_bad"),
-        *typed,
+        (F.col("is_data") & ~_line_is_valid(fields, schema)).alias("is_bad"),
+        *[
+            F.get(fields, i).try_cast(field.dataType).alias(field.name)
+            for i, field in enumerate(schema.fields)
+        ],
     )
 
 
@@ -153,17 +173,25 @@ def validate_staged_csv(lines: DataFrame, schema: T.StructType = DEMAND_SCHEMA)
     )
 
 
+def _bad_line_counts(parsed: DataFrame) -> DataFrame:
+    # Aggregating the flag (rather than filtering on it) keeps the parse in one
+    # projection: a filter on the flag would be pushed below the projection and
+    # re-evaluate the field split once per check.
+    return parsed.groupBy("file_name").agg(F.count_if("is_bad").alias("n_bad_lines"))
+
+
 def loadable_demand_rows(lines: DataFrame, schema: T.StructType = DEMAND_SCHEMA) -> DataFrame:
     """Typed data lines of every file without a bad line, with file_name and line_no.
 
-    Bad files are found by a per-file count and removed with an anti join, so
-    no file is ever gathered into one task.
+    Bad lines are counted per file (partially in each task) and only files
+    with none are kept, through a semi join on the file name, so no file is
+    ever gathered into one task.
     """
     parsed = parse_demand_lines(lines, schema)
-    bad_files = parsed.where(F.col("is_bad")).select("file_name").distinct()
+    good_files = _bad_line_counts(parsed).where(F.col("n_bad_lines") == 0).select("file_name")
     return (
         parsed.where(F.col("is_data"))
-        .join(bad_files, on="file_name", how="left_anti")
+        .join(good_files, on="file_name", how="left_semi")
         .select("file_name", "line_no", *schema.fieldNames())
     )
 
@@ -173,9 +201,8 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType = DEMAN
 
     Returns the typed rows with file_name and line_no.
     """
-    lines = read_text_lines(spark, path)
-    parsed = parse_demand_lines(lines, schema)
-    bad = parsed.where(F.col("is_bad")).select("file_name", "line_no").limit(1).collect()
+    parsed = parse_demand_lines(read_text_lines(spark, path), schema)
+    bad = _bad_line_counts(parsed).where(F.col("n_bad_lines") > 0).limit(1).collect()
     if bad:
-        raise ValueError(f"bad CSV line {bad[0]['line_no']} in {bad[0]['file_name']}")
+        raise ValueError(f"{bad[0]['n_bad_lines']} bad CSV line(s) in {bad[0]['file_name']}")
     return parsed.where(F.col("is_data")).select("file_name", "line_no", *schema.fieldNames())
