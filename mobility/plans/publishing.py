@@ -272,7 +272,8 @@ FROM ({BUILD_DEMAND_SQL})
 GROUP BY tract_id
 """
 
-PROFILE_DEMAND_EXACT_SQL = " UNION ALL ".join(
+# Profile of a table registered as ``demand``.
+PROFILE_DEMAND_TABLE_SQL = " UNION ALL ".join(
     f"SELECT '{f.name}' AS column_name, count(DISTINCT {f.name}) AS n_distinct, "
     f"count(*) - count({f.name}) AS n_null, "
     + (
@@ -280,10 +281,12 @@ PROFILE_DEMAND_EXACT_SQL = " UNION ALL ".join(
         if f.name == "tract_id"
         else f"CAST(min({f.name}) AS DOUBLE) AS min_value, CAST(max({f.name}) AS DOUBLE) AS max_value"
     )
-    + f" FROM ({BUILD_DEMAND_SQL})"
+    + " FROM demand"
     for f in DEMAND_SCHEMA.fields
 )
 
+PROFILE_DEMAND_EXACT_SQL = f"WITH demand AS ({BUILD_DEMAND_SQL}) {PROFILE_DEMAND_TABLE_SQL}"
+
 # Staged lines split into cleaned text fields: enclosing quotes removed, spaces
 # trimmed, '', 'NULL' and 'null' read as NULL.
 _STAGED_FIELDS_SQL = """

@@ -37,7 +37,6 @@ CASES = [
     (publishing.materialize_dashboard_extract, publishing.MATERIALIZE_DASHBOARD_EXTRACT_SQL),
     (publishing.monthly_demand_totals, publishing.MONTHLY_DEMAND_TOTALS_SQL),
     (publishing.demand_month_coverage, publishing.DEMAND_MONTH_COVERAGE_SQL),
-    (publishing.profile_demand_exact, publishing.PROFILE_DEMAND_EXACT_SQL),
     (publishing.validate_staged_csv, publishing.VALIDATE_STAGED_CSV_SQL),
     (publishing.load_demand_csv, publishing.LOAD_DEMAND_CSV_SQL),
     (dashboard.demand_view_fields, dashboard.DEMAND_VIEW_FIELDS_SQL),
@@ -69,7 +68,7 @@ CASES = [
     (streams.stream_tract_month_aggregate, streams.STREAM_TRACT_MONTH_AGGREGATE_SQL),
 ]
 
-DATASETS = ["sf0.01", "odd"]
+DATASETS = os.environ.get("MOBILITY_TEST_SCALES", "sf0.01,odd").split(",")
 
 
 @pytest.fixture(scope="module", params=DATASETS)
@@ -84,3 +83,12 @@ def dataset(request):
 def test_job_matches_reference_sql(spark, dataset, job, sql):
     folder, con = dataset
     assert_same_rows(job(spark, folder), con, sql)
+
+
+def test_profile_matches_sql_over_the_same_demand_rows(spark, dataset, tmp_path):
+    # Distinct counts of averaged doubles depend on summation order, so the SQL
+    # profiles the demand rows Spark computed rather than recomputing them.
+    folder, con = dataset
+    demand = publishing.build_demand(spark, folder, output_dir=str(tmp_path / "demand"))
+    con.execute(f"CREATE OR REPLACE VIEW demand AS SELECT * FROM read_parquet('{tmp_path}/demand/*.parquet')")
+    assert_same_rows(publishing.profile_demand_exact(spark, folder), con, publishing.PROFILE_DEMAND_TABLE_SQL)
