@@ -93,3 +93,30 @@ def cross_filtered_demand_pairs(
     return selected_pair_rows(demand, boundaries, selections).select(
         "selection_id", "tract_id", "month", "trip_count", "no_car_share"
     )
+
+
+def restrict_to_selection(
+    demand: DataFrame, boundaries: DataFrame, selection: DataFrame, source_view: str
+) -> DataFrame:
+    """Demand rows kept by one selection's marks, made in ``source_view``.
+
+    Tract views select by tract id, the bar view by car bin, the box plot by
+    (no-car bin, tract) pairs of tracts with a boundary. A semi join, so a mark
+    named twice never repeats a row.
+    """
+    rows = with_view_fields(demand)
+    if source_view in TRACT_SOURCES:
+        keys = selection.where(F.col("geoid10").isNotNull()).select(F.col("geoid10").alias("tract_id"))
+        return rows.join(keys, on="tract_id", how="left_semi")
+    if source_view == CAR_BIN_SOURCE:
+        keys = selection.where(F.col("car_bin").isNotNull()).select("car_bin")
+        return rows.join(keys, on="car_bin", how="left_semi")
+    if source_view == PAIR_SOURCE:
+        keys = selection.where(F.col("no_car_bin").isNotNull() & F.col("geoid10").isNotNull()).select(
+            "no_car_bin", F.col("geoid10").alias("tract_id")
+        )
+        with_shape = boundary_keys(boundaries).select(F.col("geoid10").alias("tract_id"))
+        return rows.join(with_shape, on="tract_id", how="left_semi").join(
+            keys, on=["no_car_bin", "tract_id"], how="left_semi"
+        )
+    raise ValueError(f"{source_view} is not a view that makes selections")

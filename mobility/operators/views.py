@@ -351,38 +351,3 @@ def view_no_car_map(
         "avg_transit_share",
         *MAP_SHAPE_COLUMNS,
     )
-
-
-def dashboard_marks(demand: DataFrame, boundaries: DataFrame, ranges=SHARED_RANGES) -> DataFrame:
-    """The surviving marks of the five linked views under one filter state.
-
-    ``mark_key`` is the tract id, the car bin as text, or ``no_car_bin|geoid10``
-    (empty after the bar when the tract has no boundary).
-    """
-    parts = [
-        view_income_demand(demand, ranges=ranges).select(
-            F.lit("view_income_demand").alias("view_name"), F.col("tract_id").alias("mark_key"), "n_rows"
-        ),
-        view_car_share_bins(demand, ranges=ranges).select(
-            F.lit("view_car_share_bins").alias("view_name"),
-            F.col("car_bin").cast("string").alias("mark_key"),
-            "n_rows",
-        ),
-        view_no_car_box(demand, boundaries, ranges=ranges).select(
-            F.lit("view_no_car_box").alias("view_name"),
-            F.concat(
-                F.col("no_car_bin").cast("string"), F.lit("|"), F.coalesce(F.col("geoid10"), F.lit(""))
-            ).alias("mark_key"),
-            "n_rows",
-        ),
-        view_demand_map(demand, boundaries, ranges=ranges).select(
-            F.lit("view_demand_map").alias("view_name"), F.col("geoid10").alias("mark_key"), "n_rows"
-        ),
-        view_walk_demand(demand, ranges=ranges).select(
-            F.lit("view_walk_demand").alias("view_name"), F.col("tract_id").alias("mark_key"), "n_rows"
-        ),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result

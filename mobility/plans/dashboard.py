@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobility.operators import dashboard as dashboard_ops
 from mobility.operators import geo, selections, stats, views
 from mobility.plans import inputs
 from mobility.plans.publishing import BUILD_DEMAND_SQL, materialize_extract
@@ -187,15 +188,32 @@ def selected_demand_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The five linked views' surviving marks under one filter state, read from one extract."""
+def dashboard_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    selection_id: int | None = None,
+) -> DataFrame:
+    """The five linked views' surviving marks under one filter state, read from one extract.
+
+    With ``selection_id``, that saved selection filters the four views other
+    than the one it was made in.
+    """
     target = output_dir or new_work_dir(spark, "dashboard")
     extract = materialize_extract(
         spark, inputs.demand(spark, tables_dir), inputs.boundaries(spark, tables_dir), target
     )
-    return views.dashboard_marks(extract.demand, extract.boundaries).select(
-        "view_name", "mark_key", F.col("n_rows").cast("long")
+    selection, source = None, None
+    if selection_id is not None:
+        selection = inputs.selections(spark, tables_dir).where(F.col("selection_id") == selection_id)
+        sources = [r.source_view for r in selection.select("source_view").distinct().collect()]
+        if len(sources) != 1:
+            raise ValueError(f"selection {selection_id} must come from exactly one view, found {sources}")
+        source = sources[0]
+    marks = dashboard_ops.dashboard_marks(
+        extract.demand, extract.boundaries, selection=selection, source_view=source
     )
+    return marks.select("view_name", "mark_key", F.col("n_rows").cast("long"))
 
 
 # Reference SQL (DuckDB dialect) over the input tables registered as views under

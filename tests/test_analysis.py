@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from mobility.operators import geo, selections, stats, views
+from mobility.operators.dashboard import dashboard_marks
 from mobility.operators.demand import demand_month_coverage
 from mobility.schemas import DEMAND_SCHEMA
 
@@ -202,7 +203,7 @@ def test_tract_and_bin_selections(spark):
 def test_dashboard_marks_keys(spark):
     demand = demand_rows(spark, [{"tract_id": "A"}, {"tract_id": "Z"}])
     b = spark.createDataFrame([("A", "1", [square(0, 0)])], BOUNDARY_SCHEMA)
-    keys = {(r.view_name, r.mark_key) for r in views.dashboard_marks(demand, b).collect()}
+    keys = {(r.view_name, r.mark_key) for r in dashboard_marks(demand, b).collect()}
     assert ("view_no_car_box", "1|") in keys and ("view_no_car_box", "1|A") in keys
     assert ("view_car_share_bins", "10") in keys
     assert ("view_demand_map", "A") in keys and ("view_demand_map", "Z") not in keys
@@ -240,3 +241,24 @@ def test_month_coverage_lists_missing_months(spark):
 def test_views_ignore_month_outside_range(spark):
     df = demand_rows(spark, [{"month": 1}, {"month": 13}, {"month": None}])
     assert views.view_income_demand(df).first().n_rows == 2
+
+
+def test_a_selection_filters_the_other_views_but_not_its_own(spark):
+    demand = demand_rows(
+        spark,
+        [{"tract_id": "A", "car_share": 0.5}, {"tract_id": "B", "car_share": 0.9}],
+    )
+    b = spark.createDataFrame([("A", "1", [square(0, 0)]), ("B", "1", [square(0, 0)])], BOUNDARY_SCHEMA)
+    picked = spark.createDataFrame(
+        [("A", None, None)], "geoid10 string, car_bin long, no_car_bin long"
+    )
+    marks = dashboard_marks(demand, b, selection=picked, source_view="view_income_demand").collect()
+    by_view = {}
+    for r in marks:
+        by_view.setdefault(r.view_name, set()).add(r.mark_key)
+    assert by_view["view_income_demand"] == {"A", "B"}
+    assert by_view["view_walk_demand"] == {"A"} and by_view["view_demand_map"] == {"A"}
+    assert by_view["view_car_share_bins"] == {"10"}
+    empty = picked.limit(0)
+    marks = dashboard_marks(demand, b, selection=empty, source_view="view_car_share_bins").collect()
+    assert {r.view_name for r in marks} == {"view_car_share_bins"}
