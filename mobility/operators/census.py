@@ -63,6 +63,25 @@ def with_shares(census: DataFrame, specs=SHARE_SPECS) -> DataFrame:
     )
 
 
+def filter_id_prefix(census: DataFrame, prefix: str = COUNTY_PREFIX, column: str = "tract_id") -> DataFrame:
+    """Rows whose id starts with ``prefix``; the empty id of an unparsable geo_id never does."""
+    return census.where(F.col(column).startswith(prefix))
+
+
+def filter_positive(census: DataFrame, columns=tuple(c for _, c in POSITIVE_DENOMINATORS)) -> DataFrame:
+    """Rows where every column is present and greater than zero."""
+    for column in columns:
+        census = census.where(F.col(column) > 0)
+    return census
+
+
+def filter_unit_interval(census: DataFrame, columns=tuple(name for name, _, _ in SHARE_SPECS)) -> DataFrame:
+    """Rows where every column lies in [0, 1]; a NULL drops the row."""
+    for column in columns:
+        census = census.where(F.col(column).between(0.0, 1.0))
+    return census
+
+
 def _clean_projection() -> list[Column]:
     return [
         F.col("tract_id"),

@@ -47,16 +47,26 @@ def aggregate_tract_month(clean: DataFrame) -> DataFrame:
     )
 
 
-def join_census(monthly: DataFrame, census: DataFrame) -> DataFrame:
+def join_census(monthly: DataFrame, census: DataFrame, require_unique: bool = False) -> DataFrame:
     """Inner equi-join on ``tract_id``; a tract with k census rows gives k rows per month.
 
     No hint: the census side is one row per tract, and adaptive execution
     broadcasts it when its measured size is under the broadcast threshold,
-    otherwise both sides are shuffled on the tract id.
+    otherwise both sides are shuffled on the tract id. With ``require_unique``
+    a tract id repeated in ``census`` raises instead of multiplying rows.
     """
+    if require_unique:
+        repeated = census.groupBy("tract_id").count().where(F.col("count") > 1).limit(5).collect()
+        if repeated:
+            raise ValueError(f"census tract ids repeat: {[r.tract_id for r in repeated]}")
     return monthly.join(census, on="tract_id", how="inner")
 
 
+def sort_demand(demand: DataFrame) -> DataFrame:
+    """Global order by tract id (as text), then month."""
+    return demand.orderBy("tract_id", "month")
+
+
 def normalize_demand(df: DataFrame) -> DataFrame:
     """Adds trips per resident and per household."""
     return df.withColumns(

@@ -8,8 +8,24 @@ boundary row can never multiply demand rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Polygons, each a list of closed rings of (x, y) = (longitude, latitude) points.
+GEOMETRY_TYPE = T.ArrayType(
+    T.ArrayType(
+        T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))
+    )
+)
+
+
+def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """Reads tract boundaries; geometry stored as JSON text is parsed into nested point arrays."""
+    boundaries = spark.read.parquet(path)
+    if isinstance(boundaries.schema["geometry"].dataType, T.StringType):
+        boundaries = boundaries.withColumn("geometry", F.from_json("geometry", GEOMETRY_TYPE))
+    return boundaries
 
 
 def boundary_keys(boundaries: DataFrame, key: str = "geoid10") -> DataFrame:

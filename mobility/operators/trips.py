@@ -101,6 +101,58 @@ def trip_rules(
     ]
 
 
+# Rules that test a trip's fields against the year and basic validity.
+VALIDITY_RULES = (
+    "pickup_not_null",
+    "dropoff_not_null",
+    "start_in_2017",
+    "seconds_positive",
+    "miles_positive",
+    "fare_not_negative",
+    "tips_not_negative",
+    "total_positive",
+    "total_at_least_fare",
+)
+# Rules that drop implausible trips: strict upper bounds and the speed window.
+OUTLIER_RULES = (
+    "seconds_below_14400",
+    "miles_below_100",
+    "total_below_500",
+    "speed_above_1",
+    "speed_below_80",
+)
+
+
+def _apply_rules(trips: DataFrame, names, start, end, limits) -> DataFrame:
+    for name, test in trip_rules(trips, start, end, limits):
+        if name in names:
+            trips = trips.where(test)
+    return trips
+
+
+def filter_valid_trips(trips: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Trips with both tracts, a start in [start, end), positive time, distance and total,
+    non-negative fare and tips, and a total at least the fare."""
+    return _apply_rules(trips, VALIDITY_RULES, start, end, TripLimits())
+
+
+def filter_trip_outliers(trips: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
+    """Trips under the duration, distance and total bounds, with a speed strictly inside the window."""
+    return _apply_rules(trips, OUTLIER_RULES, YEAR_START, YEAR_END, limits)
+
+
+def pad_tract_id(trips: DataFrame, column: str = "pickup_census_tract") -> DataFrame:
+    """Adds ``tract_id``, the 11-digit text of ``column``, and drops rows where it does not fit."""
+    return trips.withColumn("tract_id", trip_tract_id(trips, column)).where(F.col("tract_id").isNotNull())
+
+
+def derive_month_tip_rate(trips: DataFrame) -> DataFrame:
+    """Adds the UTC ``month`` of the start and ``tip_rate`` = tips / fare (NULL for a zero fare)."""
+    return trips.withColumns(
+        {"month": utc_month("trip_start_timestamp"), "tip_rate": safe_ratio("tips", "fare")}
+    )
+
+
 def clean_trips(
     trips: DataFrame, start=YEAR_START, end=YEAR_END, limits: TripLimits = TripLimits()
 ) -> DataFrame:

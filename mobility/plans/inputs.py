@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobility.operators import census as census_ops
 from mobility.operators import demand as demand_ops
+from mobility.operators import geo as geo_ops
 from mobility.operators import trips as trip_ops
 
 TRIPS = "taxi_trips"
@@ -33,7 +34,7 @@ def raw_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, BOUNDARIES)
+    return geo_ops.scan_boundaries(spark, table_path(tables_dir, BOUNDARIES))
 
 
 def selections(spark: SparkSession, tables_dir: str) -> DataFrame:

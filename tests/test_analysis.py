@@ -262,3 +262,34 @@ def test_a_selection_filters_the_other_views_but_not_its_own(spark):
     empty = picked.limit(0)
     marks = dashboard_marks(demand, b, selection=empty, source_view="view_car_share_bins").collect()
     assert {r.view_name for r in marks} == {"view_car_share_bins"}
+
+
+def test_boundaries_with_json_geometry_are_parsed(spark, tmp_path):
+    import json
+
+    from mobility.operators.geo import scan_boundaries
+
+    text = json.dumps([[[{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 0.0, "y": 1.0}]]])
+    spark.createDataFrame([("A", "1", text)], "geoid10 string, commarea string, geometry string").write.parquet(
+        str(tmp_path / "b")
+    )
+    row = geo.tract_geometry(scan_boundaries(spark, str(tmp_path / "b"))).first()
+    assert row.n_polygons == 1 and (row.longitude, row.latitude) == (0.5, 0.5)
+
+
+def test_demand_does_not_depend_on_partition_count(spark):
+    import os
+
+    from mobility.plans import inputs
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(inputs.demand(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] and os.path.isdir(folder)

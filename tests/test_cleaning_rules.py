@@ -255,3 +255,53 @@ def test_missing_columns_raise_before_any_job(spark):
         clean_trips(df)
     with pytest.raises(ValueError, match="ACS"):
         require_columns(df, CENSUS_REQUIRED_COLUMNS, "ACS")
+
+
+def test_named_filters_compose_to_the_cleaning(spark):
+    from mobility.operators.trips import (
+        derive_month_tip_rate,
+        filter_trip_outliers,
+        filter_valid_trips,
+        pad_tract_id,
+    )
+
+    df = spark.createDataFrame(trip_rows([c for c, _ in TRIP_CASES]), TRIP_SCHEMA)
+    composed = derive_month_tip_rate(pad_tract_id(filter_trip_outliers(filter_valid_trips(df))))
+    assert composed.count() == clean_trips(df).count()
+
+
+def test_census_filters_compose_to_the_cleaning(spark):
+    from mobility.operators.census import (
+        filter_id_prefix,
+        filter_positive,
+        filter_unit_interval,
+        with_shares,
+    )
+
+    df = spark.createDataFrame(census_rows([c for c, _ in CENSUS_CASES]), CENSUS_SCHEMA)
+    composed = filter_unit_interval(filter_positive(filter_id_prefix(with_shares(df))))
+    assert composed.count() == clean_census(df).count()
+
+
+def test_unique_census_check_is_opt_in(spark):
+    from mobility.operators.demand import aggregate_tract_month, join_census
+
+    trips = clean_trips(spark.createDataFrame(trip_rows([{}]), TRIP_SCHEMA))
+    census = clean_census(
+        spark.createDataFrame(census_rows([{}, {"geo_id": "14000US17031010100"}]), CENSUS_SCHEMA)
+    )
+    assert join_census(aggregate_tract_month(trips), census).count() == 2
+    with pytest.raises(ValueError, match="17031010100"):
+        join_census(aggregate_tract_month(trips), census, require_unique=True)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_cleaning_is_the_same_with_and_without_ansi(spark, ansi):
+    df = spark.createDataFrame(trip_rows([c for c, _ in TRIP_CASES]), TRIP_SCHEMA)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        kept = clean_trips(df).count()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert kept == sum(1 for _, expected in TRIP_CASES if expected is not None)
