@@ -1,7 +1,6 @@
 """Column builders: ratios, bins, logs and tract id formatting."""
 
 from mobility.functions.columns import (
-    between_inclusive,
     fails,
     fixed_bin,
     in_range_or_null,
@@ -14,7 +13,6 @@ from mobility.functions.columns import (
 )
 
 __all__ = [
-    "between_inclusive",
     "fails",
     "fixed_bin",
     "in_range_or_null",

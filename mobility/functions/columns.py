@@ -89,11 +89,6 @@ def in_range_or_null(value: Column | str, low, high) -> Column:
     return c.between(low, high) | c.isNull()
 
 
-def between_inclusive(value: Column | str, low, high) -> Column:
-    """True when ``value`` lies in [low, high]; NULL tests false."""
-    return F.coalesce(_col(value).between(low, high), F.lit(False))
-
-
 def fails(test: Column) -> Column:
     """True when a rule's test is false or NULL."""
     return ~F.coalesce(test, F.lit(False))

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility.functions.columns import fails, safe_ratio, tract_id_from_geo_id
-from mobility.schemas import CENSUS_DATASET, CENSUS_REQUIRED_COLUMNS, require_columns
+from mobility.schemas import (
+    CENSUS_DATASET,
+    CENSUS_REQUIRED_COLUMNS,
+    CLEAN_CENSUS_SCHEMA,
+    conform_schema,
+    require_columns,
+)
 
 # County of interest: state 17, county 031.
 COUNTY_PREFIX = "17031"
@@ -116,7 +122,7 @@ def clean_census(census: DataFrame, prefix: str = COUNTY_PREFIX) -> DataFrame:
     Counts become bigint; incomes pass through unchecked. No de-duplication: two
     spellings of one tract give two rows. Filters and projections only.
     """
-    return clean_census_with_geo_id(census, prefix).drop("geo_id")
+    return conform_schema(clean_census_with_geo_id(census, prefix), CLEAN_CENSUS_SCHEMA)
 
 
 def census_rejection_report(census: DataFrame, prefix: str = COUNTY_PREFIX) -> DataFrame:

@@ -21,8 +21,10 @@ from mobility.functions.columns import (
     utc_month,
 )
 from mobility.schemas import (
+    CLEAN_TRIP_SCHEMA,
     TRIP_DATASET,
     TRIP_REQUIRED_COLUMNS,
+    conform_schema,
     require_columns,
 )
 
@@ -165,7 +167,7 @@ def clean_trips(
     kept = extract_time_range(trips, start=start, end=end)
     for _, test in trip_rules(trips, start, end, limits):
         kept = kept.where(test)
-    return kept.select(
+    projected = kept.select(
         trip_tract_id(trips).alias("tract_id"),
         F.col("trip_start_timestamp").cast("timestamp").alias("trip_start_timestamp"),
         utc_month("trip_start_timestamp").alias("month"),
@@ -176,6 +178,7 @@ def clean_trips(
         F.col("trip_total").cast("double").alias("trip_total"),
         safe_ratio("tips", "fare").alias("tip_rate"),
     )
+    return conform_schema(projected, CLEAN_TRIP_SCHEMA)
 
 
 def trip_rejection_report(
