@@ -52,7 +52,7 @@ def selected_rows(
         )
         parts.append(rows.join(bin_keys, on="car_bin", how="inner"))
     if not parts:
-        return rows.withColumn("selection_id", F.lit(None).cast("long")).limit(0)
+        return rows.withColumn("selection_id", F.lit(None).cast("long")).where(F.lit(False))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
