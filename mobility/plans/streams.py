@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobility.plans import inputs
 from mobility.plans.cleaning import CLEAN_TRIPS_SQL, TRACT_MONTH_AGGREGATE_SQL
+from mobility.schemas import CLEAN_TRIP_SCHEMA
 from mobility.session import new_work_dir
 from mobility.streaming.trips import (
     read_latest_aggregate,
@@ -38,7 +39,7 @@ def stream_clean_trips(spark: SparkSession, tables_dir: str, output_dir: str | N
         _trip_source(spark, tables_dir), f"{root}/clean_trips", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/clean_trips")
+    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(f"{root}/clean_trips")
 
 
 def stream_tract_month_aggregate(

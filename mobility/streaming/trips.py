@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from mobility.operators.demand import AGGREGATE_COLUMNS
@@ -100,12 +101,36 @@ def start_tract_month_stream(
     return writer.start()
 
 
+AGGREGATE_SCHEMA = T.StructType(
+    [
+        T.StructField("tract_id", T.StringType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("trip_count", T.LongType()),
+        T.StructField("avg_trip_miles", T.DoubleType()),
+        T.StructField("avg_trip_minutes", T.DoubleType()),
+        T.StructField("avg_trip_total", T.DoubleType()),
+        T.StructField("avg_tip_rate", T.DoubleType()),
+        T.StructField("total_revenue", T.DoubleType()),
+    ]
+)
+LOG_SCHEMA = T.StructType(AGGREGATE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+
+
 def read_latest_aggregate(spark: SparkSession, output: str) -> DataFrame:
-    """The current tract-month aggregate: per key, the row of the latest batch that updated it."""
-    log = spark.read.parquet(output)
+    """The current tract-month aggregate: per key, the row of the latest batch that updated it.
+
+    One group-by over the log; each key has at most one row per batch that
+    touched it. Before the first batch the log does not exist and the result
+    is empty.
+    """
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(output)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    values = [c for c in AGGREGATE_COLUMNS if c not in ("tract_id", "month")]
     latest = log.groupBy("tract_id", "month").agg(
-        F.max_by(F.struct(*[c for c in AGGREGATE_COLUMNS if c not in ("tract_id", "month")]), BATCH_COLUMN).alias(
-            "_row"
-        )
+        F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row")
     )
     return latest.select("tract_id", "month", "_row.*").select(*AGGREGATE_COLUMNS)

@@ -205,3 +205,16 @@ def test_streams_resume_without_loss_or_repeats(spark):
 
 def test_literal_glob_matches_only_the_path():
     assert literal_glob("/data/taxi_trips.parquet") == "/data/taxi_trips.parque[t]"
+
+
+def test_streams_over_an_empty_landing_folder_give_empty_tables(spark):
+    folder = tables_dir("sf0.001")
+    raw = spark.read.parquet(inputs.table_path(folder, inputs.TRIPS))
+    landing = os.path.join(scratch(), "landing")
+    os.makedirs(landing)
+    out = scratch()
+    clean_q = start_clean_trips_stream(read_trip_stream(spark, landing, raw.schema), f"{out}/clean", f"{out}/ck1")
+    agg_q = start_tract_month_stream(read_trip_stream(spark, landing, raw.schema), f"{out}/agg", f"{out}/ck2")
+    clean_q.awaitTermination()
+    agg_q.awaitTermination()
+    assert read_latest_aggregate(spark, f"{out}/agg").count() == 0
