@@ -20,6 +20,7 @@ from mobility.schemas import (
     TRIP_DATASET,
     TRIP_REQUIRED_COLUMNS,
     missing_columns_report,
+    require_columns,
 )
 from mobility.session import new_work_dir
 from mobility.sources.parquet import snapshot_table, write_and_reopen
@@ -32,21 +33,32 @@ def extract_trips_2017(spark: SparkSession, tables_dir: str, output_dir: str | N
     return write_and_reopen(spark, sliced, target)
 
 
-def snapshot_census(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A full, unchanged copy of the raw census table, replaced on every run."""
+def snapshot_census(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    table: str = "mobility.census_snapshot",
+) -> DataFrame:
+    """A full, unchanged copy of the raw census table as Snappy Parquet, registered as ``table``."""
     target = output_dir or new_work_dir(spark, "census_snapshot")
-    return snapshot_table(spark, inputs.raw_census(spark, tables_dir), target)
+    return snapshot_table(spark, inputs.raw_census(spark, tables_dir), target, table)
 
 
-def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing (dataset, column) pairs of the trip and census inputs; empty when all are there."""
-    return missing_columns_report(
-        spark,
-        [
-            (TRIP_DATASET, inputs.raw_trips(spark, tables_dir), TRIP_REQUIRED_COLUMNS),
-            (CENSUS_DATASET, inputs.raw_census(spark, tables_dir), CENSUS_REQUIRED_COLUMNS),
-        ],
-    )
+def check_required_columns(spark: SparkSession, tables_dir: str, fail_on_missing: bool = True) -> DataFrame:
+    """Missing (dataset, column) pairs of the trip and census inputs; empty when all are there.
+
+    Only schemas are read. By default a missing column raises ``ValueError``
+    naming the dataset and its sorted missing columns, before any data is read
+    or written; with ``fail_on_missing=False`` the pairs are returned as rows.
+    """
+    checks = [
+        (TRIP_DATASET, inputs.raw_trips(spark, tables_dir), TRIP_REQUIRED_COLUMNS),
+        (CENSUS_DATASET, inputs.raw_census(spark, tables_dir), CENSUS_REQUIRED_COLUMNS),
+    ]
+    if fail_on_missing:
+        for dataset, frame, required in checks:
+            require_columns(frame, required, dataset)
+    return missing_columns_report(spark, checks)
 
 
 def clean_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

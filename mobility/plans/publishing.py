@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from mobility.operators import census as census_ops
 from mobility.operators import demand as demand_ops
@@ -143,6 +144,38 @@ def export_demand_csv(spark: SparkSession, tables_dir: str, output_dir: str | No
     )
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    """Outcome of a strict load of staged CSV files."""
+
+    table: str
+    replaced: bool
+    rows_loaded: int
+    files_loaded: int
+    files_rejected: int
+
+
+def load_staged_demand(
+    spark: SparkSession, lines: DataFrame, table: str, root: str
+) -> LoadReport:
+    """Strictly loads staged lines (file_name, line_no, line) into the typed table ``table``.
+
+    Every field is validated before anything is written. Files with a bad line
+    load nothing; when no file can be loaded the previous table stays as it is.
+    The namespace is created if absent; each load writes a new version under
+    ``root`` and then repoints the table.
+    """
+    status = validate_lines(lines).groupBy().agg(
+        F.count_if("loadable").alias("good"), F.count_if(~F.col("loadable")).alias("bad")
+    ).first()
+    good, bad = status["good"] or 0, status["bad"] or 0
+    if good == 0:
+        return LoadReport(table=table, replaced=False, rows_loaded=0, files_loaded=0, files_rejected=bad)
+    loaded = replace_table(spark, loadable_demand_rows(lines), table, root, LOADED_DEMAND_SCHEMA)
+    count = rows_loaded(loaded).first()["rows_loaded"]
+    return LoadReport(table=table, replaced=True, rows_loaded=count, files_loaded=good, files_rejected=bad)
+
+
 def load_demand_csv(
     spark: SparkSession,
     tables_dir: str,
@@ -154,8 +187,10 @@ def load_demand_csv(
     Returns the table with each row's file and line number.
     """
     root = output_dir or new_work_dir(spark, "demand_load")
-    rows = loadable_demand_rows(inputs.staged_lines(spark, tables_dir))
-    return replace_table(spark, rows, table, root, LOADED_DEMAND_SCHEMA)
+    report = load_staged_demand(spark, inputs.staged_lines(spark, tables_dir), table, root)
+    if not report.replaced and not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], LOADED_DEMAND_SCHEMA)
+    return spark.table(table)
 
 
 def validate_staged_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -218,3 +218,31 @@ def test_streams_over_an_empty_landing_folder_give_empty_tables(spark):
     clean_q.awaitTermination()
     agg_q.awaitTermination()
     assert read_latest_aggregate(spark, f"{out}/agg").count() == 0
+
+
+def test_a_load_with_only_bad_files_keeps_the_previous_table(spark):
+    from mobility.plans.publishing import load_staged_demand
+
+    root = scratch()
+    good = staged(spark, {"a.csv": [HEADER, GOOD]})
+    first = load_staged_demand(spark, good, "mobility_test.staged", root)
+    assert first.replaced and first.rows_loaded == 1 and first.files_loaded == 1
+    bad = staged(spark, {"b.csv": [HEADER, with_field(GOOD, 1, "100")]})
+    second = load_staged_demand(spark, bad, "mobility_test.staged", root)
+    assert not second.replaced and second.files_rejected == 1
+    assert spark.table("mobility_test.staged").count() == 1
+
+
+def test_missing_required_columns_fail_the_check(spark, tmp_path):
+    from mobility.plans.cleaning import check_required_columns
+
+    folder = tables_dir("sf0.001")
+    for name in ("taxi_trips", "acs_tracts"):
+        frame = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name == "taxi_trips":
+            frame = frame.drop("tips", "fare")
+        frame.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(ValueError, match=r"Taxi data is missing required columns: \['fare', 'tips'\]"):
+        check_required_columns(spark, str(tmp_path))
+    rows = check_required_columns(spark, str(tmp_path), fail_on_missing=False).collect()
+    assert sorted((r.dataset, r.missing_column) for r in rows) == [("Taxi", "fare"), ("Taxi", "tips")]
