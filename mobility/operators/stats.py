@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mobility.session import checkpoint_root
+
 # The three quartiles of a box plot.
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
@@ -87,6 +89,7 @@ def rank_within_groups(values: DataFrame, by: Sequence[str], value: str) -> Data
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
     )
+    checkpoint_root(values.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     pieces = ordered.groupBy(*by, "_part").agg(
         F.count(F.lit(1)).alias("_piece_rows"), F.min("_row").alias("_piece_start")
