@@ -267,7 +267,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None, exact:
             F.max("num").alias("max_value"),
         )
     else:
-        key = F.coalesce(F.col("num").cast("string"), F.col("text"))
+        key = F.when(~F.col("is_null"), F.struct("num", "text"))
         profile = long_form.groupBy("column_name").agg(
             F.approx_count_distinct(key, 0.01).alias("n_distinct"),
             F.count_if(F.col("is_null")).alias("n_null"),
