@@ -92,3 +92,45 @@ def test_profile_matches_sql_over_the_same_demand_rows(spark, dataset, tmp_path)
     demand = publishing.build_demand(spark, folder, output_dir=str(tmp_path / "demand"))
     con.execute(f"CREATE OR REPLACE VIEW demand AS SELECT * FROM read_parquet('{tmp_path}/demand/*.parquet')")
     assert_same_rows(publishing.profile_demand_exact(spark, folder), con, publishing.PROFILE_DEMAND_TABLE_SQL)
+
+
+def test_approx_profile_is_within_five_percent(spark, dataset):
+    folder, con = dataset
+    exact = {r.column_name: r for r in publishing.profile_demand_exact(spark, folder).collect()}
+    approx = {r.column_name: r for r in publishing.profile_demand_approx(spark, folder).collect()}
+    assert set(exact) == set(approx) and len(exact) == 23
+    for name, e in exact.items():
+        a = approx[name]
+        assert abs(a.n_distinct - e.n_distinct) <= 0.05 * e.n_distinct, name
+        pairs = zip((a.n_null, a.min_value, a.max_value), (e.n_null, e.min_value, e.max_value))
+        assert all(x == y or (x != x and y != y) for x, y in pairs), name
+
+
+def test_approx_box_quartiles_are_group_values_near_their_rank(spark, dataset):
+    folder, con = dataset
+    values = {}
+    for r in dashboard.view_no_car_box(spark, folder).collect():
+        if r.avg_trips_per_household is not None:
+            values.setdefault(r.no_car_bin, []).append(r.avg_trips_per_household)
+    rows = dashboard.approx_no_car_box_summary(spark, folder).collect()
+    assert {r.no_car_bin for r in rows} == set(values)
+    for r in rows:
+        group = sorted(values[r.no_car_bin])
+        n = len(group)
+        assert r.n == n and abs(r.mean - sum(group) / n) <= 1e-9 * max(1.0, abs(r.mean))
+        assert group[0] <= r.q1 <= r.median <= r.q3 <= group[-1]
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            ranks = [i + 1 for i, v in enumerate(group) if v == q]
+            assert ranks, "quantile is not a group value"
+            target = -(-n * p // 1)
+            assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_preview_rows_belong_to_the_table(spark, dataset):
+    folder, con = dataset
+    preview = publishing.preview_demand(spark, folder)
+    demand = publishing.build_demand(spark, folder)
+    rows = preview.collect()
+    assert len(rows) == min(10, demand.count())
+    assert len(set(rows)) == len(rows) or demand.count() < 10
+    assert preview.exceptAll(demand).count() == 0
