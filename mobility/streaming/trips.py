@@ -116,21 +116,63 @@ AGGREGATE_SCHEMA = T.StructType(
 LOG_SCHEMA = T.StructType(AGGREGATE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
-def read_latest_aggregate(spark: SparkSession, output: str) -> DataFrame:
-    """The current tract-month aggregate: per key, the row of the latest batch that updated it.
+# Column of a compacted snapshot: the last batch it includes.
+UPTO_COLUMN = "upto"
 
-    One group-by over the log; each key has at most one row per batch that
-    touched it. Before the first batch the log does not exist and the result
-    is empty.
-    """
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(output)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        log = spark.createDataFrame([], LOG_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def _latest_per_key(versions: DataFrame) -> DataFrame:
     values = [c for c in AGGREGATE_COLUMNS if c not in ("tract_id", "month")]
-    latest = log.groupBy("tract_id", "month").agg(
+    latest = versions.groupBy("tract_id", "month").agg(
         F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row")
     )
     return latest.select("tract_id", "month", "_row.*").select(*AGGREGATE_COLUMNS)
+
+
+def read_latest_aggregate(spark: SparkSession, output: str, snapshots: str | None = None) -> DataFrame:
+    """The current tract-month aggregate: per key, the row of the latest batch that updated it.
+
+    One group-by over the log; each key has at most one row per batch that
+    touched it. With ``snapshots`` (see ``compact_aggregate_log``), the latest
+    snapshot stands in for every batch up to its own, and only later batch
+    folders are read, through partition pruning. Before the first batch the
+    log does not exist and the result is empty.
+    """
+    log = _read_or_empty(spark, output, LOG_SCHEMA)
+    if snapshots is None:
+        return _latest_per_key(log)
+    snapshot_schema = T.StructType(AGGREGATE_SCHEMA.fields + [T.StructField(UPTO_COLUMN, T.LongType())])
+    stored = _read_or_empty(spark, snapshots, snapshot_schema)
+    upto = stored.agg(F.max(UPTO_COLUMN).alias("upto")).first()["upto"]
+    if upto is None:
+        return _latest_per_key(log)
+    base = stored.where(F.col(UPTO_COLUMN) == upto).select(
+        *AGGREGATE_COLUMNS, F.col(UPTO_COLUMN).alias(BATCH_COLUMN)
+    )
+    return _latest_per_key(base.unionByName(log.where(F.col(BATCH_COLUMN) > upto)))
+
+
+def compact_aggregate_log(spark: SparkSession, output: str, snapshots: str) -> int | None:
+    """Writes the current aggregate as a snapshot of every batch so far; returns its last batch.
+
+    Readers passing ``snapshots`` then skip the batch folders it covers. The
+    snapshot is a new folder per compaction, so a reader of an older one is
+    never disturbed; nothing is deleted.
+    """
+    log = _read_or_empty(spark, output, LOG_SCHEMA)
+    upto = log.agg(F.max(BATCH_COLUMN).alias("upto")).first()["upto"]
+    if upto is None:
+        return None
+    current = read_latest_aggregate(spark, output, snapshots)
+    current.withColumn(UPTO_COLUMN, F.lit(upto).cast("long")).write.mode("overwrite").parquet(
+        f"{snapshots.rstrip('/')}/{UPTO_COLUMN}={upto}"
+    )
+    return upto

@@ -21,6 +21,7 @@ from mobility.sources.csv import (
     validate_staged_csv,
 )
 from mobility.streaming.trips import (
+    compact_aggregate_log,
     read_latest_aggregate,
     read_trip_stream,
     start_clean_trips_stream,
@@ -201,6 +202,21 @@ def test_streams_resume_without_loss_or_repeats(spark):
         assert got_agg[key].trip_count == row.trip_count
         assert got_agg[key].total_revenue == pytest.approx(row.total_revenue)
     assert len(glob.glob(f"{out}/agg/batch_id=*")) >= 4
+    # Compacting the log changes nothing for readers that use the snapshot.
+    upto = compact_aggregate_log(spark, f"{out}/agg", f"{out}/snap")
+    assert upto is not None
+    compacted = read_latest_aggregate(spark, f"{out}/agg", f"{out}/snap")
+    assert compacted.exceptAll(read_latest_aggregate(spark, f"{out}/agg")).count() == 0
+    assert compacted.count() == len(expected_agg)
+    # Late files after the compaction, including rows already seen, still count.
+    extra = raw.limit(500)
+    extra.write.mode("append").parquet(landing)
+    run(1)
+    everything = clean_trips(raw.unionByName(extra))
+    want = {(r.tract_id, r.month): r.trip_count for r in aggregate_tract_month(everything).collect()}
+    got = {(r.tract_id, r.month): r.trip_count for r in read_latest_aggregate(spark, f"{out}/agg", f"{out}/snap").collect()}
+    assert got == want
+    assert spark.read.parquet(f"{out}/clean").count() == everything.count()
 
 
 def test_literal_glob_matches_only_the_path():
