@@ -9,6 +9,7 @@ from mobility.functions.columns import (
     tract_id_from_geo_id,
     tract_id_from_number,
     tract_number,
+    utc_instant,
     utc_month,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "tract_id_from_geo_id",
     "tract_id_from_number",
     "tract_number",
+    "utc_instant",
     "utc_month",
 ]

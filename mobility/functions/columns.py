@@ -34,6 +34,14 @@ def utc_month(ts: Column | str) -> Column:
     return F.month(F.to_utc_timestamp(_col(ts), F.current_timezone())).cast("int")
 
 
+def utc_instant(value: Column, data_type: T.DataType) -> Column:
+    """A timestamp column as an instant; wall-clock times without a zone are read as UTC."""
+    if isinstance(data_type, T.TimestampNTZType):
+        local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), value)
+        return local.cast("timestamp")
+    return value
+
+
 def tract_number(value: Column, data_type: T.DataType) -> Column:
     """A raw tract id as a long; text and whole doubles are accepted, anything else is NULL."""
     if isinstance(data_type, T.IntegralType):

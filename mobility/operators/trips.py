@@ -18,6 +18,7 @@ from mobility.functions.columns import (
     safe_ratio,
     tract_id_from_number,
     tract_number,
+    utc_instant,
     utc_month,
 )
 from mobility.schemas import (
@@ -44,6 +45,14 @@ class TripLimits:
     max_speed_mph: float = 80.0
 
 
+def start_instant(trips: DataFrame, ts: str = "trip_start_timestamp") -> Column:
+    """The trip start as an instant; a start stored without a zone is read as UTC.
+
+    A zoned timestamp is used as it is, so filters on it reach the Parquet scan.
+    """
+    return utc_instant(F.col(ts), trips.schema[ts].dataType)
+
+
 def extract_time_range(
     trips: DataFrame, ts: str = "trip_start_timestamp", start=YEAR_START, end=YEAR_END
 ) -> DataFrame:
@@ -52,7 +61,7 @@ def extract_time_range(
     Written as a range on the raw column, so Parquet receives it as pushed filters
     and can skip row groups.
     """
-    column = F.col(ts)
+    column = start_instant(trips, ts)
     return trips.where((column >= F.lit(start)) & (column < F.lit(end)))
 
 
@@ -77,7 +86,7 @@ def trip_rules(
 
     A row passes a rule when its test is true; false or NULL fails it.
     """
-    ts = F.col("trip_start_timestamp")
+    ts = start_instant(trips)
     seconds = F.col("trip_seconds")
     miles = F.col("trip_miles")
     fare = F.col("fare")
@@ -151,7 +160,7 @@ def pad_tract_id(trips: DataFrame, column: str = "pickup_census_tract") -> DataF
 def derive_month_tip_rate(trips: DataFrame) -> DataFrame:
     """Adds the UTC ``month`` of the start and ``tip_rate`` = tips / fare (NULL for a zero fare)."""
     return trips.withColumns(
-        {"month": utc_month("trip_start_timestamp"), "tip_rate": safe_ratio("tips", "fare")}
+        {"month": utc_month(start_instant(trips)), "tip_rate": safe_ratio("tips", "fare")}
     )
 
 
@@ -169,8 +178,8 @@ def clean_trips(
         kept = kept.where(test)
     projected = kept.select(
         trip_tract_id(trips).alias("tract_id"),
-        F.col("trip_start_timestamp").cast("timestamp").alias("trip_start_timestamp"),
-        utc_month("trip_start_timestamp").alias("month"),
+        start_instant(trips).alias("trip_start_timestamp"),
+        utc_month(start_instant(trips)).alias("month"),
         F.col("trip_seconds").cast("double").alias("trip_seconds"),
         F.col("trip_miles").cast("double").alias("trip_miles"),
         F.col("fare").cast("double").alias("fare"),

@@ -305,3 +305,23 @@ def test_cleaning_is_the_same_with_and_without_ansi(spark, ansi):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert kept == sum(1 for _, expected in TRIP_CASES if expected is not None)
+
+
+def test_starts_without_a_zone_are_read_as_utc(spark):
+    from datetime import datetime as naive
+
+    schema = T.StructType(
+        [f if f.name != "trip_start_timestamp" else T.StructField(f.name, T.TimestampNTZType()) for f in TRIP_SCHEMA]
+    )
+    rows = [
+        tuple({**BASE_TRIP, "trip_start_timestamp": ts}[f.name] for f in schema.fields)
+        for ts in (naive(2017, 3, 31, 23, 30), naive(2016, 12, 31, 23, 30), naive(2017, 12, 31, 23, 30))
+    ]
+    df = spark.createDataFrame(rows, schema)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        out = sorted((r.month, r.trip_start_timestamp) for r in clean_trips(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [m for m, _ in out] == [3, 12]
