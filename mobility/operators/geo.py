@@ -42,45 +42,44 @@ def relate_boundaries(demand: DataFrame, boundaries: DataFrame) -> DataFrame:
 def tract_geometry(boundaries: DataFrame) -> DataFrame:
     """One multipolygon per tract with its bounding box and centre as a map position.
 
-    Polygons of all rows with a shape are gathered per tract (a tract has a few
-    rows, so the group is small) and sorted for a stable order. The centre is
-    the middle of the bounding box of all points; NULL when the tract has none.
+    The box and polygon count are computed per boundary row and merged with
+    partial aggregation; only the polygons themselves are gathered per tract,
+    since the output holds them in one row. They are sorted for a stable
+    order. The centre is the middle of the bounding box of all points (NULL
+    coordinates skipped); all are NULL when the tract has no point.
     """
-    gathered = boundaries.groupBy("geoid10").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.flatten(F.sort_array(F.collect_list("geometry"))).alias("geometry"),
-    )
     points = F.flatten(F.flatten(F.col("geometry")))
     xs = F.transform(points, lambda p: p["x"])
     ys = F.transform(points, lambda p: p["y"])
-    return (
-        gathered.withColumns(
-            {
-                "n_polygons": F.size("geometry").cast("long"),
-                "min_x": F.array_min(xs),
-                "max_x": F.array_max(xs),
-                "min_y": F.array_min(ys),
-                "max_y": F.array_max(ys),
-            }
-        )
-        .withColumns(
-            {
-                "longitude": (F.col("min_x") + F.col("max_x")) / 2,
-                "latitude": (F.col("min_y") + F.col("max_y")) / 2,
-            }
-        )
-        .select(
-            "geoid10",
-            "n_rows",
-            "n_polygons",
-            "min_x",
-            "max_x",
-            "min_y",
-            "max_y",
-            "longitude",
-            "latitude",
-            "geometry",
-        )
+    per_row = boundaries.select(
+        "geoid10",
+        "geometry",
+        F.coalesce(F.size("geometry"), F.lit(0)).alias("_polygons"),
+        F.array_min(xs).alias("_min_x"),
+        F.array_max(xs).alias("_max_x"),
+        F.array_min(ys).alias("_min_y"),
+        F.array_max(ys).alias("_max_y"),
+    )
+    gathered = per_row.groupBy("geoid10").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("_polygons").cast("long").alias("n_polygons"),
+        F.min("_min_x").alias("min_x"),
+        F.max("_max_x").alias("max_x"),
+        F.min("_min_y").alias("min_y"),
+        F.max("_max_y").alias("max_y"),
+        F.flatten(F.sort_array(F.collect_list("geometry"))).alias("geometry"),
+    )
+    return gathered.select(
+        "geoid10",
+        "n_rows",
+        "n_polygons",
+        "min_x",
+        "max_x",
+        "min_y",
+        "max_y",
+        ((F.col("min_x") + F.col("max_x")) / 2).alias("longitude"),
+        ((F.col("min_y") + F.col("max_y")) / 2).alias("latitude"),
+        "geometry",
     )
 
 
