@@ -342,7 +342,7 @@ FROM (
          list_max(list_transform(flatten(flatten(geometry)), lambda p: p.y)) AS max_y
   FROM (
     SELECT geoid10, count(*) AS n_rows,
-           coalesce(flatten(list(geometry) FILTER (WHERE geometry IS NOT NULL)), []) AS geometry
+           coalesce(flatten(list_sort(list(geometry) FILTER (WHERE geometry IS NOT NULL))), []) AS geometry
     FROM tract_boundaries
     GROUP BY geoid10))
 """

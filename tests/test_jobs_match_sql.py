@@ -82,7 +82,7 @@ def dataset(request):
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_reference_sql(spark, dataset, job, sql):
     folder, con = dataset
-    assert_same_rows(job(spark, folder), con, sql)
+    assert_same_rows(job(spark, folder), con, sql, unordered_lists=())
 
 
 def test_profile_matches_sql_over_the_same_demand_rows(spark, dataset, tmp_path):
