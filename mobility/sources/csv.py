@@ -29,14 +29,14 @@ SMALL_INT_DIGITS = {"month": 2}
 def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
     """Replaces ``path`` with one CSV part file of ``df``, sorted, with a header; NULL as empty.
 
-    The sort is distributed (range partitioned) and the sorted partitions are
-    then concatenated by one writer task, which the single-file hand-off needs;
-    use it for aggregated tables, not raw data. Returns the part file's URI and
-    fails unless exactly one part file was written.
+    One task sorts and writes every row (spilling to disk as needed), which is
+    what makes the single file's order certain; use it for aggregated tables
+    such as demand, never for raw trips. Returns the part file's URI and fails
+    unless exactly one part file was written.
     """
     (
-        df.orderBy(*order_by)
-        .coalesce(1)
+        df.repartition(1)
+        .sortWithinPartitions(*order_by)
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
