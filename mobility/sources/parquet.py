@@ -26,10 +26,13 @@ def write_and_reopen(spark: SparkSession, df: DataFrame, path: str, **options) -
     """Writes ``df`` as Parquet and returns a fresh scan of what was written.
 
     Later stages then read the stored table instead of recomputing its lineage,
-    and a lost executor only costs the tasks of the stage it was running.
+    and a lost executor only costs the tasks of the stage it was running. The
+    known schema is passed to the reader, so no footer has to be read for it.
     """
     write_parquet(df, path, **options)
-    return spark.read.parquet(path)
+    if options.get("partition_by"):
+        return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def snapshot_table(spark: SparkSession, source: DataFrame, path: str, table: str | None = None) -> DataFrame:
