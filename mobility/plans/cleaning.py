@@ -337,8 +337,8 @@ WITH trips AS ({CLEAN_TRIPS_SQL}),
 SELECT month,
        count(*) AS clean_trips,
        count(k) AS matched_trips,
-       coalesce(sum(k), 0) AS demand_trip_count,
-       coalesce(sum(k), 0) - count(k) AS fanout_extra
+       CAST(coalesce(sum(k), 0) AS BIGINT) AS demand_trip_count,
+       CAST(coalesce(sum(k), 0) - count(k) AS BIGINT) AS fanout_extra
 FROM trips LEFT JOIN census USING (tract_id)
 GROUP BY month
 """

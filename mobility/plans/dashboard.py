@@ -260,7 +260,7 @@ def _income_demand_sql(rows: str, by: str = "") -> str:
     return f"""
 SELECT {by}tract_id, count(*) AS n_rows, avg(median_income) AS avg_median_income,
        avg(log_trips_per_capita) AS avg_log_trips_per_capita, avg(bachelors_rate) AS avg_bachelors_rate,
-       sum(total_pop) AS sum_total_pop, avg(no_car_share) AS avg_no_car_share,
+       CAST(sum(total_pop) AS BIGINT) AS sum_total_pop, avg(no_car_share) AS avg_no_car_share,
        avg(transit_share) AS avg_transit_share
 FROM ({rows})
 GROUP BY {by}tract_id
@@ -273,7 +273,7 @@ VIEW_INCOME_DEMAND_SQL = _income_demand_sql(_VIEW_ROWS_SQL)
 VIEW_CAR_SHARE_BINS_SQL = f"""
 SELECT car_bin, car_bin * CAST(0.05 AS DOUBLE) AS car_bin_start, count(*) AS n_rows,
        avg(trips_per_capita) AS avg_trips_per_capita,
-       sum(TRY_CAST(tract_id AS BIGINT)) AS sum_tract_id,
+       CAST(sum(TRY_CAST(tract_id AS BIGINT)) AS BIGINT) AS sum_tract_id,
        avg(median_income) AS avg_median_income, avg(no_car_share) AS avg_no_car_share,
        avg(transit_share) AS avg_transit_share
 FROM ({_VIEW_ROWS_SQL})
@@ -324,7 +324,7 @@ HAVING {_SHARED_RANGES_SQL}
 VIEW_WALK_DEMAND_SQL = f"""
 SELECT tract_id, count(*) AS n_rows, avg(walk_share) AS avg_walk_share,
        avg(trips_per_capita) AS avg_trips_per_capita, avg(median_income) AS avg_median_income,
-       sum(total_pop) AS sum_total_pop, avg(no_car_share) AS avg_no_car_share,
+       CAST(sum(total_pop) AS BIGINT) AS sum_total_pop, avg(no_car_share) AS avg_no_car_share,
        avg(transit_share) AS avg_transit_share
 FROM ({_VIEW_ROWS_SQL})
 GROUP BY tract_id
@@ -332,7 +332,7 @@ HAVING {_SHARED_RANGES_SQL}
 """
 
 TRACT_GEOMETRY_SQL = """
-SELECT geoid10, n_rows, len(geometry) AS n_polygons, min_x, max_x, min_y, max_y,
+SELECT geoid10, n_rows, CAST(len(geometry) AS BIGINT) AS n_polygons, min_x, max_x, min_y, max_y,
        (min_x + max_x) / 2 AS longitude, (min_y + max_y) / 2 AS latitude, geometry
 FROM (
   SELECT *,
@@ -354,7 +354,7 @@ SELECT m.*, g.longitude, g.latitude, g.n_polygons, g.geometry
 FROM (
   SELECT {by}geoid10, count(*) AS n_rows,
          avg(log_trips_per_household) AS avg_log_trips_per_household,
-         sum(households) AS sum_households, sum(total_pop) AS sum_total_pop,
+         CAST(sum(households) AS BIGINT) AS sum_households, CAST(sum(total_pop) AS BIGINT) AS sum_total_pop,
          sum(trips_per_household) AS sum_trips_per_household,
          avg(avg_trip_miles) AS avg_trip_miles, avg(avg_trip_minutes) AS avg_trip_minutes,
          avg(median_income) AS avg_median_income, avg(no_car_share) AS avg_no_car_share,
@@ -385,7 +385,7 @@ WHERE g.longitude IS NOT NULL
 def _trend_sql(marks: str, x: str, y: str) -> str:
     # A constant x gives NaN here where the fit is undefined; report it as NULL.
     return f"""
-SELECT regr_count({y}, {x}) AS n,
+SELECT CAST(regr_count({y}, {x}) AS BIGINT) AS n,
        CASE WHEN isnan(regr_slope({y}, {x})) THEN NULL ELSE regr_slope({y}, {x}) END AS slope,
        CASE WHEN isnan(regr_slope({y}, {x})) THEN NULL ELSE regr_intercept({y}, {x}) END AS intercept,
        CASE WHEN isnan(regr_slope({y}, {x})) THEN NULL ELSE regr_r2({y}, {x}) END AS r2
@@ -433,21 +433,21 @@ FROM ({BUILD_DEMAND_SQL}) d LEFT JOIN ({_BOUNDARY_ATTRIBUTES_SQL}) b ON d.tract_
 
 COMMUNITY_AREA_DEMAND_SQL = f"""
 SELECT b.commarea, d.month, count(DISTINCT d.tract_id) AS n_tracts, count(*) AS n_rows,
-       sum(d.trip_count) AS trip_count, sum(d.total_revenue) AS total_revenue
+       CAST(sum(d.trip_count) AS BIGINT) AS trip_count, sum(d.total_revenue) AS total_revenue
 FROM ({BUILD_DEMAND_SQL}) d LEFT JOIN ({_BOUNDARY_ATTRIBUTES_SQL}) b ON d.tract_id = b.geoid10
 GROUP BY b.commarea, d.month
 """
 
 BOUNDARY_QUALITY_REPORT_SQL = """
 SELECT geoid10, count(*) AS n_rows, count(*) FILTER (WHERE geometry IS NULL) AS n_null_geometry,
-       coalesce(sum(len(geometry)), 0) AS n_polygons
+       CAST(coalesce(sum(len(geometry)), 0) AS BIGINT) AS n_polygons
 FROM tract_boundaries
 GROUP BY geoid10
 HAVING count(*) > 1 OR count(*) FILTER (WHERE geometry IS NULL) > 0
 """
 
 TRACTS_WITHOUT_BOUNDARY_SQL = f"""
-SELECT tract_id, count(*) AS n_rows, sum(trip_count) AS trip_count
+SELECT tract_id, count(*) AS n_rows, CAST(sum(trip_count) AS BIGINT) AS trip_count
 FROM ({BUILD_DEMAND_SQL})
 WHERE tract_id NOT IN (SELECT geoid10 FROM tract_boundaries)
 GROUP BY tract_id

@@ -295,7 +295,7 @@ SELECT * FROM ({BUILD_DEMAND_SQL}) WHERE month BETWEEN 1 AND 12 OR month IS NULL
 
 MONTHLY_DEMAND_TOTALS_SQL = f"""
 SELECT month, count(*) AS n_rows, count(DISTINCT tract_id) AS n_tracts,
-       sum(trip_count) AS trip_count, sum(total_revenue) AS total_revenue
+       CAST(sum(trip_count) AS BIGINT) AS trip_count, sum(total_revenue) AS total_revenue
 FROM ({BUILD_DEMAND_SQL})
 GROUP BY month
 """
