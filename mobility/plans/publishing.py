@@ -16,7 +16,7 @@ from mobility.operators import census as census_ops
 from mobility.operators import demand as demand_ops
 from mobility.operators import stats
 from mobility.operators import trips as trip_ops
-from mobility.operators.views import filter_month
+from mobility.operators.views import MONTH_RANGE, filter_month
 from mobility.plans import inputs
 from mobility.plans.cleaning import CLEAN_CENSUS_SQL, TRACT_MONTH_AGGREGATE_SQL
 from mobility.schemas import (
@@ -222,11 +222,15 @@ class DashboardExtract:
 
 
 def materialize_extract(
-    spark: SparkSession, demand: DataFrame, boundaries: DataFrame, output_dir: str
+    spark: SparkSession,
+    demand: DataFrame,
+    boundaries: DataFrame,
+    output_dir: str,
+    months: tuple[int, int] = MONTH_RANGE,
 ) -> DashboardExtract:
-    """Snapshots demand (month 1-12 or NULL, no row cap) and boundaries as Parquet."""
+    """Snapshots demand (month in ``months`` or NULL, no row cap) and boundaries as Parquet."""
     out = output_dir.rstrip("/")
-    demand_snapshot = write_and_reopen(spark, filter_month(demand), f"{out}/demand")
+    demand_snapshot = write_and_reopen(spark, filter_month(demand, *months), f"{out}/demand")
     write_parquet(boundaries, f"{out}/boundaries")
     return DashboardExtract(
         demand=demand_snapshot,

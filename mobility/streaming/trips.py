@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from mobility.operators.demand import AGGREGATE_COLUMNS
+from mobility.operators.demand import AGGREGATE_COLUMNS, aggregate_tract_month
 from mobility.operators.trips import clean_trips
 
 # Column recording which micro-batch wrote an aggregate row.
@@ -53,23 +53,11 @@ def start_clean_trips_stream(
 def streaming_tract_month_aggregate(raw: DataFrame) -> DataFrame:
     """The tract-month aggregate of cleaned streamed trips, kept as streaming state.
 
-    Averages are kept as sum and count in the state, so updates are exact
-    whatever the arrival order.
+    The same operator as the batch job; on a stream Spark keeps each average
+    as a running sum and count per key, so updates are exact whatever the
+    arrival order.
     """
-    cleaned = clean_trips(raw)
-    return (
-        cleaned.groupBy("tract_id", "month")
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.avg("trip_miles").alias("avg_trip_miles"),
-            F.avg("trip_seconds").alias("_avg_seconds"),
-            F.avg("trip_total").alias("avg_trip_total"),
-            F.avg("tip_rate").alias("avg_tip_rate"),
-            F.sum("trip_total").alias("total_revenue"),
-        )
-        .withColumn("avg_trip_minutes", F.col("_avg_seconds") / F.lit(60.0))
-        .select(*AGGREGATE_COLUMNS)
-    )
+    return aggregate_tract_month(clean_trips(raw))
 
 
 def _upsert_log_writer(output: str):
