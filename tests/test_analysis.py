@@ -15,7 +15,7 @@ from mobility.schemas import DEMAND_SCHEMA
 
 
 def demand_rows(spark, rows):
-    """Demand rows from partial dicts; unset measures get values inside the shared ranges."""
+    """Demand rows made up for the tests, from partial dicts; unset measures fall inside the shared ranges."""
     base = {f.name: None for f in DEMAND_SCHEMA.fields}
     base.update(
         tract_id="17031010100", month=1, trip_count=10, trips_per_capita=0.5, trips_per_household=1.0,

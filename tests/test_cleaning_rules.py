@@ -30,6 +30,7 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
+# A trip and a census row made up for the tests; each case changes a few fields.
 BASE_TRIP = {
     "unique_key": "k",
     "trip_start_timestamp": datetime(2017, 3, 15, 8, 0, tzinfo=timezone.utc),

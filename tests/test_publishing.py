@@ -32,6 +32,7 @@ from mobility.operators.trips import clean_trips
 from tests.conftest import tables_dir
 
 HEADER = ",".join(DEMAND_COLUMNS)
+# A demand line made up for the tests; the cases below corrupt it on purpose.
 GOOD = "17031010100,3,3,0.001,0.003,39.0,4.0,15.0,13.0,0.15,3000,1000,1000,0.5,0.3,0.1,0.2,0.2,0.25,0.3,60000.0,30000.0,0.2"
 
 
