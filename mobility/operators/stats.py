@@ -116,6 +116,10 @@ def box_summary(marks: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """
     by = list(by)
     values = marks.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
+    # The values feed three aggregations run as separate jobs; checkpointing
+    # them once keeps the plan that produced the marks from running three times.
+    checkpoint_root(marks.sparkSession)
+    values = values.checkpoint(eager=True)
     stats = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"))
 
     wanted = stats.select(
