@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mobility.functions.columns import fails, safe_ratio, tract_id_from_geo_id
 from mobility.schemas import (
@@ -107,9 +108,16 @@ def _clean_projection() -> list[Column]:
     ]
 
 
+def require_text_geo_id(census: DataFrame) -> None:
+    """Rejects a floating-point ``geo_id``: it prints in exponent form and would match no tract."""
+    if isinstance(census.schema["geo_id"].dataType, (T.FloatType, T.DoubleType)):
+        raise ValueError("ACS geo_id must be text or an integer, not a floating-point number")
+
+
 def clean_census_with_geo_id(census: DataFrame, prefix: str = COUNTY_PREFIX) -> DataFrame:
     """Clean census rows with the raw ``geo_id`` kept in front, for reports on id spellings."""
     require_columns(census, CENSUS_REQUIRED_COLUMNS, CENSUS_DATASET)
+    require_text_geo_id(census)
     kept = with_shares(census)
     for _, test in census_rules(prefix):
         kept = kept.where(test)

@@ -326,3 +326,12 @@ def test_starts_without_a_zone_are_read_as_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [m for m, _ in out] == [3, 12]
+
+
+def test_floating_geo_ids_are_rejected(spark):
+    schema = T.StructType(
+        [T.StructField("geo_id", T.DoubleType())] + [f for f in CENSUS_SCHEMA.fields if f.name != "geo_id"]
+    )
+    rows = [tuple({**BASE_CENSUS, "geo_id": 17031010100.0}[f.name] for f in schema.fields)]
+    with pytest.raises(ValueError, match="geo_id"):
+        clean_census(spark.createDataFrame(rows, schema))
