@@ -8,7 +8,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility.functions.columns import safe_ratio
@@ -155,3 +155,43 @@ def census_without_demand(clean_trips: DataFrame, clean_census: DataFrame) -> Da
     """
     trip_tracts = clean_trips.select("tract_id").distinct()
     return census_key_counts(clean_census).join(trip_tracts, on="tract_id", how="left_anti")
+
+
+def tract_hour_profile(clean_trips: DataFrame) -> DataFrame:
+    """Per (tract_id, UTC hour of the start): clean trips and their share of the tract's trips.
+
+    Trips are counted per (tract, hour) with partial aggregation; the tract
+    totals come from a window over those 24 rows per tract, never over trips.
+    """
+    hour = F.hour(F.to_utc_timestamp(F.col("trip_start_timestamp"), F.current_timezone()))
+    counts = clean_trips.groupBy("tract_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("trip_count"))
+    tract = Window.partitionBy("tract_id")
+    return counts.select(
+        "tract_id",
+        F.col("hour").cast("int").alias("hour"),
+        "trip_count",
+        (F.col("trip_count") / F.sum("trip_count").over(tract)).alias("trip_share"),
+    )
+
+
+def tract_month_change(demand: DataFrame) -> DataFrame:
+    """Per demand tract and month: trips, the previous month present in the panel and the change.
+
+    The panel is sparse, so the previous row may be several months back;
+    ``months_since_previous`` says how far. Repeated (tract, month) rows from
+    census fan-out carry the same trips, so one row per tract-month is kept.
+    Each window holds one tract's twelve months at most.
+    """
+    monthly = demand.groupBy("tract_id", "month").agg(F.max("trip_count").alias("trip_count"))
+    order = Window.partitionBy("tract_id").orderBy("month")
+    previous_month = F.lag("month").over(order)
+    previous_trips = F.lag("trip_count").over(order)
+    return monthly.select(
+        "tract_id",
+        "month",
+        "trip_count",
+        previous_month.alias("previous_month"),
+        (F.col("month") - previous_month).alias("months_since_previous"),
+        (F.col("trip_count") - previous_trips).alias("trip_change"),
+        F.when(previous_trips > 0, F.col("trip_count") / previous_trips - 1).alias("trip_growth"),
+    )

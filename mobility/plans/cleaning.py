@@ -78,6 +78,11 @@ def tract_month_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.tract_months(spark, tables_dir)
 
 
+def tract_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each tract's clean trips start: trips and share per UTC hour of the day."""
+    return demand_ops.tract_hour_profile(inputs.clean_trips(spark, tables_dir))
+
+
 def trip_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips failing each cleaning rule, and the number kept."""
     return trip_ops.trip_rejection_report(inputs.raw_trips(spark, tables_dir))
@@ -342,3 +347,13 @@ SELECT month,
 FROM trips LEFT JOIN census USING (tract_id)
 GROUP BY month
 """
+
+TRACT_HOUR_PROFILE_SQL = f"""
+SELECT tract_id, hour, trip_count,
+       CAST(trip_count AS DOUBLE) / sum(trip_count) OVER (PARTITION BY tract_id) AS trip_share
+FROM (
+  SELECT tract_id, CAST(hour(trip_start_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+         count(*) AS trip_count
+  FROM ({CLEAN_TRIPS_SQL})
+  GROUP BY ALL)
+"""

@@ -261,6 +261,11 @@ def demand_month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_ops.demand_month_coverage(inputs.demand(spark, tables_dir))
 
 
+def tract_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change in trips per tract over the sparse panel."""
+    return demand_ops.tract_month_change(inputs.demand(spark, tables_dir))
+
+
 def profile_demand_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct counts, NULLs and ranges of every demand column."""
     return stats.profile_columns(inputs.demand(spark, tables_dir), DEMAND_COLUMNS, exact=True)
@@ -382,3 +387,16 @@ SELECT file_name, line_no,
 FROM ({_STAGED_PARSED_SQL})
 WHERE is_data AND file_name NOT IN (SELECT file_name FROM ({_STAGED_PARSED_SQL}) WHERE is_bad)
 """
+
+TRACT_MONTH_CHANGE_SQL = f"""
+WITH monthly AS (
+  SELECT tract_id, month, max(trip_count) AS trip_count FROM ({BUILD_DEMAND_SQL}) GROUP BY tract_id, month)
+SELECT tract_id, month, trip_count,
+       lag(month) OVER w AS previous_month,
+       month - lag(month) OVER w AS months_since_previous,
+       trip_count - lag(trip_count) OVER w AS trip_change,
+       CASE WHEN lag(trip_count) OVER w > 0
+            THEN CAST(trip_count AS DOUBLE) / lag(trip_count) OVER w - 1 END AS trip_growth
+FROM monthly
+WINDOW w AS (PARTITION BY tract_id ORDER BY month)
+"""

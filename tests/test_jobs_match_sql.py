@@ -64,6 +64,8 @@ CASES = [
     (dashboard.selected_income_demand, dashboard.SELECTED_INCOME_DEMAND_SQL),
     (dashboard.selected_demand_map, dashboard.SELECTED_DEMAND_MAP_SQL),
     (dashboard.dashboard_refresh, dashboard.DASHBOARD_REFRESH_SQL),
+    (cleaning.tract_hour_profile, cleaning.TRACT_HOUR_PROFILE_SQL),
+    (publishing.tract_month_change, publishing.TRACT_MONTH_CHANGE_SQL),
     (streams.stream_clean_trips, streams.STREAM_CLEAN_TRIPS_SQL),
     (streams.stream_tract_month_aggregate, streams.STREAM_TRACT_MONTH_AGGREGATE_SQL),
 ]
