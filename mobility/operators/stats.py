@@ -72,6 +72,20 @@ def linear_trends(marks: DataFrame, x: str, ys: Sequence[str]) -> DataFrame:
     return fitted.select(F.inline(rows))
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins on group keys with NULL equal to NULL, keeping one copy of each key."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    condition = None
+    for k in keys:
+        test = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        condition = test if condition is None else condition & test
+    joined = left.join(renamed, condition, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def rank_within_groups(values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Adds ``pos``, the 0-based rank of ``value`` within its ``by`` group (ties in any order).
 
@@ -100,7 +114,7 @@ def rank_within_groups(values: DataFrame, by: Sequence[str], value: str) -> Data
     pieces = pieces.withColumn(
         "_offset", F.coalesce(F.sum("_piece_rows").over(earlier), F.lit(0))
     ).drop("_piece_rows")
-    return ordered.join(pieces, on=[*by, "_part"], how="inner").select(
+    return _join_groups(ordered, pieces, [*by, "_part"]).select(
         *by,
         value,
         (F.col("_offset") + F.col("_row") - F.col("_piece_start")).alias("pos"),
@@ -115,6 +129,10 @@ def box_summary(marks: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     quartiles; values beyond are outliers. NULL values are ignored.
     """
     by = list(by)
+    if not by:
+        # One summary over all marks: group them under a constant key, dropped at the end.
+        summary = box_summary(marks.withColumn("_all", F.lit(0)), value, ["_all"])
+        return summary.drop("_all")
     values = marks.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
     # The values feed three aggregations run as separate jobs; checkpointing
     # them once keeps the plan that produced the marks from running three times.
@@ -136,7 +154,7 @@ def box_summary(marks: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     ).distinct()
     ranked = rank_within_groups(values, by, "v")
     picked = (
-        ranked.join(wanted, on=[*by, "pos"], how="left_semi")
+        _join_groups(ranked, wanted, [*by, "pos"], how="left_semi")
         .groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("pos", "v"))).alias("_at"))
     )
@@ -147,7 +165,7 @@ def box_summary(marks: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         hi = F.element_at("_at", F.ceil(h).cast("long"))
         return lo + (h - F.floor(h)) * (hi - lo)
 
-    quartiles = stats.join(picked, on=by, how="inner").select(
+    quartiles = _join_groups(stats, picked, by).select(
         *by, "n", "mean", *[quantile(p).alias(name) for name, p in QUARTILES]
     )
     fenced = quartiles.withColumns(
@@ -160,7 +178,7 @@ def box_summary(marks: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     inside_low = F.col("v") >= F.col("_low")
     inside_high = F.col("v") <= F.col("_high")
     whiskers = (
-        values.join(fences, on=by, how="inner")
+        _join_groups(values, fences, by)
         .groupBy(*by)
         .agg(
             F.min(F.when(inside_low, F.col("v"))).alias("lower_whisker"),
@@ -168,7 +186,7 @@ def box_summary(marks: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
             F.count_if(~(inside_low & inside_high)).alias("n_outliers"),
         )
     )
-    return fenced.join(whiskers, on=by, how="inner").select(
+    return _join_groups(fenced, whiskers, by).select(
         *by,
         F.col("n").cast("long").alias("n"),
         "mean",

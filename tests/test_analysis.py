@@ -293,3 +293,14 @@ def test_demand_does_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1] and os.path.isdir(folder)
+
+
+def test_box_summary_keeps_null_groups_and_works_without_groups(spark):
+    df = spark.createDataFrame(
+        [(None, float(v)) for v in (1, 2, 3, 4, 5, 100)] + [(7, 1.0)], "g long, v double"
+    )
+    got = {r.g: r for r in stats.box_summary(df, "v", ["g"]).collect()}
+    assert set(got) == {None, 7}
+    assert (got[None].q1, got[None].median, got[None].q3, got[None].n_outliers) == (2.25, 3.5, 4.75, 1)
+    overall = stats.box_summary(df, "v", []).collect()
+    assert len(overall) == 1 and overall[0].n == 7 and "_all" not in overall[0].asDict()
