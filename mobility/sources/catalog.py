@@ -42,7 +42,7 @@ def replace_table(
     version = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
     write_parquet(df, version)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=version, source="parquet")
+    spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
     return spark.table(table)
 
 
