@@ -49,3 +49,23 @@ def test_views_run_without_python(spark):
     for job in (dashboard.view_demand_map, dashboard.selected_demand_map, dashboard.no_car_box_summary):
         plan = plan_text(job(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_trips_are_aggregated_partially_before_the_shuffle(spark):
+    df = inputs.demand(spark, tables_dir("sf0.001"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    physical = out.getvalue().split("== Physical Plan ==")[1]
+    partial = physical.index("partial_count")
+    shuffle = physical.index("Exchange hashpartitioning(tract_id")
+    # The plan prints top-down, so the partial aggregate sits below (after) the exchange.
+    assert partial > shuffle
+    assert "BroadcastNestedLoopJoin" not in physical and "CartesianProduct" not in physical
+
+
+def test_selections_never_pair_rows_without_a_key(spark):
+    folder = tables_dir("sf0.001")
+    for job in (dashboard.cross_filtered_demand, dashboard.cross_filtered_demand_pairs, dashboard.selected_demand_map):
+        plan = plan_text(job(spark, folder))
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
