@@ -84,9 +84,14 @@ def tract_geometry(boundaries: DataFrame) -> DataFrame:
 
 
 def boundary_attributes(boundaries: DataFrame) -> DataFrame:
-    """Per boundary tract: smallest non-NULL community area and whether any row has a shape."""
+    """Per boundary tract: smallest non-NULL community area and whether any row has a shape.
+
+    The smallest area is taken from the tract's set of areas (a handful of
+    values), which keeps the aggregation hash-based; a plain ``min`` over text
+    would force a sort-based aggregation.
+    """
     return boundaries.groupBy("geoid10").agg(
-        F.min("commarea").alias("commarea"),
+        F.array_min(F.collect_set("commarea")).alias("commarea"),
         F.bool_or(F.col("geometry").isNotNull()).alias("has_shape"),
     )
 
