@@ -140,34 +140,23 @@ def box_summary(marks: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     values = values.checkpoint(eager=True)
     stats = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"))
 
-    wanted = stats.select(
-        *by,
-        F.explode(
-            F.array(
-                *[
-                    edge((F.col("n") - 1) * F.lit(p)).cast("long")
-                    for _, p in QUARTILES
-                    for edge in (F.floor, F.ceil)
-                ]
-            )
-        ).alias("pos"),
-    ).distinct()
-    ranked = rank_within_groups(values, by, "v")
-    picked = (
-        _join_groups(ranked, wanted, [*by, "pos"], how="left_semi")
-        .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("pos", "v"))).alias("_at"))
-    )
+    # Each quartile interpolates between the values at positions floor(h) and
+    # ceil(h), h = (n - 1) * p; those are picked from the ranked rows with
+    # conditional aggregates, one pass per group key.
+    ranked = _join_groups(rank_within_groups(values, by, "v"), stats, by)
+    picks = []
+    for name, p in QUARTILES:
+        h = (F.col("n") - 1) * F.lit(p)
+        picks.append(F.max(F.when(F.col("pos") == F.floor(h), F.col("v"))).alias(f"_{name}_lo"))
+        picks.append(F.max(F.when(F.col("pos") == F.ceil(h), F.col("v"))).alias(f"_{name}_hi"))
+    picked = ranked.groupBy(*by).agg(F.first("n").alias("n"), F.first("mean").alias("mean"), *picks)
 
-    def quantile(p: float) -> Column:
+    def quantile(name: str, p: float) -> Column:
         h = (F.col("n") - 1) * F.lit(p)
-        lo = F.element_at("_at", F.floor(h).cast("long"))
-        hi = F.element_at("_at", F.ceil(h).cast("long"))
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         return lo + (h - F.floor(h)) * (hi - lo)
 
-    quartiles = _join_groups(stats, picked, by).select(
-        *by, "n", "mean", *[quantile(p).alias(name) for name, p in QUARTILES]
-    )
+    quartiles = picked.select(*by, "n", "mean", *[quantile(name, p).alias(name) for name, p in QUARTILES])
     fenced = quartiles.withColumns(
         {
             "_low": F.col("q1") - F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1")),
