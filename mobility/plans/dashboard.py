@@ -135,7 +135,7 @@ def tracts_without_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_filtered_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved tract or car-bin selection, the demand rows it keeps."""
     return selections.cross_filtered_demand(
-        inputs.demand(spark, tables_dir), inputs.selections(spark, tables_dir)
+        inputs.stored_demand(spark, tables_dir), inputs.selections(spark, tables_dir)
     )
 
 
@@ -151,7 +151,7 @@ def cross_filtered_demand_pairs(spark: SparkSession, tables_dir: str) -> DataFra
 def selected_income_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The income view recomputed under every selection made in another view."""
     rows = selections.selected_rows(
-        inputs.demand(spark, tables_dir),
+        inputs.stored_demand(spark, tables_dir),
         inputs.selections(spark, tables_dir),
         sources=[selections.CAR_BIN_SOURCE, "view_walk_demand", "view_demand_map"],
     )
@@ -169,7 +169,7 @@ def selected_income_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def selected_demand_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The heat map recomputed under every selection made in another view."""
-    demand = inputs.demand(spark, tables_dir)
+    demand = inputs.stored_demand(spark, tables_dir)
     boundaries = inputs.boundaries(spark, tables_dir)
     saved = inputs.selections(spark, tables_dir)
     by_key = selections.selected_rows(

@@ -8,6 +8,7 @@ from mobility.operators import census as census_ops
 from mobility.operators import demand as demand_ops
 from mobility.operators import geo as geo_ops
 from mobility.operators import trips as trip_ops
+from mobility.session import checkpoint_root
 
 TRIPS = "taxi_trips"
 CENSUS = "acs_tracts"
@@ -60,3 +61,13 @@ def tract_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The demand table computed from the raw tables in one plan."""
     return demand_ops.build_demand(clean_trips(spark, tables_dir), clean_census(spark, tables_dir))
+
+
+def stored_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demand table computed once and checkpointed to the shared checkpoint folder.
+
+    For jobs that read demand in several branches: the trips are scanned and
+    aggregated once, and the small tract-month table is read back from storage.
+    """
+    checkpoint_root(spark)
+    return demand(spark, tables_dir).checkpoint(eager=True)
