@@ -10,7 +10,7 @@ Layout:
 
 * ``mobility.schemas``     column contracts and checks
 * ``mobility.functions``   Column builders (ratios, bins, id formatting)
-* ``mobility.operators``   DataFrame -> DataFrame steps
+* ``mobility.operators``   DataFrame -> DataFrame steps, views and the linked dashboard
 * ``mobility.sources``     Parquet, CSV and catalog reads and writes
 * ``mobility.plans``       end-to-end jobs over a folder of input tables
 * ``mobility.streaming``   incremental versions of the cleaning jobs

@@ -89,6 +89,13 @@ def filter_marks(
     return marks
 
 
+def filter_marks_not_null(marks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drops marks where any of ``columns`` is NULL (a missing sum or map position)."""
+    for column in columns:
+        marks = marks.where(F.col(column).isNotNull())
+    return marks
+
+
 def rollup_marks(
     rows: DataFrame,
     dims: Sequence[str],
@@ -198,7 +205,8 @@ def view_no_car_demand(
             "sum_no_car_share": F.sum("no_car_share"),
         },
         ranges,
-    ).where(F.col("sum_no_car_share").isNotNull())
+    )
+    marks = filter_marks_not_null(marks, ["sum_no_car_share"])
     return marks.select(
         *by,
         "geoid10",
@@ -300,7 +308,7 @@ def attach_geometry(marks: DataFrame, boundaries: DataFrame) -> DataFrame:
     than once per demand row.
     """
     shapes = tract_geometry(boundaries).select("geoid10", *MAP_SHAPE_COLUMNS)
-    return marks.join(shapes, on="geoid10", how="inner").where(F.col("longitude").isNotNull())
+    return filter_marks_not_null(marks.join(shapes, on="geoid10", how="inner"), ["longitude"])
 
 
 def view_demand_map(
