@@ -335,3 +335,24 @@ def test_floating_geo_ids_are_rejected(spark):
     rows = [tuple({**BASE_CENSUS, "geo_id": 17031010100.0}[f.name] for f in schema.fields)]
     with pytest.raises(ValueError, match="geo_id"):
         clean_census(spark.createDataFrame(rows, schema))
+
+
+def test_duplicate_keys_compare_whole_rows(spark):
+    from mobility.operators.trips import duplicate_trip_records
+
+    nan = float("nan")
+    rows = [
+        # Exact copies, NaN and NULL included.
+        ("same", 1.0, None, nan),
+        ("same", 1.0, None, nan),
+        # The same values with the NULL in another column.
+        ("swapped", 1.0, None, 2.0),
+        ("swapped", 1.0, 2.0, None),
+        # One value differs.
+        ("changed", 1.0, 2.0, 3.0),
+        ("changed", 1.0, 2.0, 3.5),
+        ("single", 1.0, 2.0, 3.0),
+    ]
+    df = spark.createDataFrame(rows, "unique_key string, a double, b double, c double")
+    got = {r.unique_key: (r.n_copies, r.all_identical) for r in duplicate_trip_records(df).collect()}
+    assert got == {"same": (2, True), "swapped": (2, False), "changed": (2, False)}
