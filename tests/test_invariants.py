@@ -36,3 +36,10 @@ def test_reconciliation_fan_out_is_never_negative(spark, folder):
 
     rows = demand_reconciliation(spark, folder).collect()
     assert rows and all(r.fanout_extra >= 0 and r.matched_trips <= r.clean_trips for r in rows)
+
+
+def test_stored_demand_equals_the_computed_table(spark, folder):
+    stored = inputs.stored_demand(spark, folder)
+    computed = inputs.demand(spark, folder)
+    assert stored.columns == computed.columns
+    assert stored.exceptAll(computed).count() == 0 and computed.exceptAll(stored).count() == 0
