@@ -304,3 +304,23 @@ def test_box_summary_keeps_null_groups_and_works_without_groups(spark):
     assert (got[None].q1, got[None].median, got[None].q3, got[None].n_outliers) == (2.25, 3.5, 4.75, 1)
     overall = stats.box_summary(df, "v", []).collect()
     assert len(overall) == 1 and overall[0].n == 7 and "_all" not in overall[0].asDict()
+
+
+def test_month_change_skips_gaps_and_zero_bases(spark):
+    from mobility.operators.demand import tract_month_change, tract_hour_profile
+
+    df = demand_rows(spark, [{"month": m, "trip_count": c} for m, c in ((1, 10), (3, 20), (3, 20), (4, 0), (5, 7))])
+    got = {r.month: r for r in tract_month_change(df).collect()}
+    assert [got[m].previous_month for m in (1, 3, 4, 5)] == [None, 1, 3, 4]
+    assert [got[m].months_since_previous for m in (1, 3, 4, 5)] == [None, 2, 1, 1]
+    assert [got[m].trip_change for m in (1, 3, 4, 5)] == [None, 10, -20, 7]
+    assert [got[m].trip_growth for m in (1, 3, 4, 5)] == [None, 1.0, -1.0, None]
+
+    from datetime import datetime, timezone
+
+    trips = spark.createDataFrame(
+        [("A", datetime(2017, 1, 1, h, tzinfo=timezone.utc)) for h in (0, 0, 23)],
+        "tract_id string, trip_start_timestamp timestamp",
+    )
+    hours = {r.hour: (r.trip_count, r.trip_share) for r in tract_hour_profile(trips).collect()}
+    assert hours == {0: (2, 2 / 3), 23: (1, 1 / 3)}
