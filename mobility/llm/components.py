@@ -24,24 +24,29 @@ PIVOTS = 3
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): component is the smallest node that it reaches.
 
-    Alternates three steps until nothing changes: union-find within each batch of edges,
-    then every node's larger and smaller neighbours are moved to its smallest one. Rows
+    Repeats two steps until all components are stars: union-find within each batch of edges,
+    then every node and its neighbours are linked to the smallest of them. Rows
     with a null end and loops link nothing.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
     while True:
         stars = edges.mapInArrow(_local_stars, "a long, b long").distinct()
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = saved(_to_smallest(both).where("a > b").distinct(), "components")
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
+        if _all_stars(edges):
             break
-        before = after
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up * down > 0").isEmpty()
+
+
 def _to_smallest(both: DataFrame) -> DataFrame:
     """Each node's neighbours, and itself, linked to the smallest of them."""
     low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))

@@ -70,6 +70,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[counts[f"n_{k}"].alias(f"n_{k}") for k in ("assign", "access", "hex")],
         digest.alias("base_sha256"), listed("spans").alias("spans"), counts["n_guess"].alias("n_guess"),
+        F.expr("array_max(spans.cost)").alias("hardest_guess"),
     )
 
 

@@ -85,12 +85,13 @@ def _repeats(value: str) -> list[int]:
 
 
 def spans(text: str, ranks: dict[str, int], least_cost: float) -> list[tuple[str, int, int, float | None]]:
-    """(kind, start, end, cost) of each credential, in order of start, then kind. Ends are exclusive; only ``guess`` has a cost.
+    """(kind, start, end, cost) of each credential, in order of start, then kind. Ends are exclusive; access
+    and hex keys have no cost.
 
-    ``guess`` spans are values beside a credential name that cost at least ``least_cost`` and that no
+    ``guess`` spans are further values beside a credential name that cost at least ``least_cost`` and that no
     other span overlaps.
     """
-    found = [("assign", *m.span(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LEAST]
+    found = [("assign", *m.span(), guess_cost(m[2], ranks)) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LEAST]
     found += [("access", *m.span(), None) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     taken, more = sorted(x[1:3] for x in found), []
