@@ -31,10 +31,11 @@ NOT_ALPHANUMERIC = _separators(lambda b: b < 0x80 and not chr(b).isalnum())
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a column: a hash each, and where each row's words begin (one entry more than rows)."""
+    """The words of a column: a hash and a length in bytes each, and where each row's words begin (one entry more than rows)."""
 
     hashes: np.ndarray
     rows: np.ndarray
+    sizes: np.ndarray | None = None
 
     @property
     def row_of_word(self) -> np.ndarray:
@@ -75,16 +76,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words(column: pa.Array, separators: np.ndarray) -> Words:
     """All words of a text column, in order. Memory beyond the result is bounded by ``CHUNK``, or one longer word."""
     data, offsets = text_bytes(column)
-    row_starts, hashes, starts, at = np.unique(offsets), [], [], 0
+    row_starts, hashes, starts, sizes, at = np.unique(offsets), [], [], [], 0
     while at < len(data):
         end = _word_end(data, row_starts, min(at + CHUNK, len(data)), separators)
-        found, where = _chunk_words(data[at:end], row_starts, at, separators)
+        found, where, size = _chunk_words(data[at:end], row_starts, at, separators)
         hashes.append(found)
+        sizes.append(size)
         starts.append(where + at)
         at = end
     if not hashes:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int32))
+    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets), np.concatenate(sizes))
 
 
 def _word_end(data: np.ndarray, row_starts: np.ndarray, at: int, separators: np.ndarray) -> int:
@@ -110,7 +112,7 @@ def _chunk_words(data: np.ndarray, row_starts: np.ndarray, at: int, separators:
     size = max(CHUNK, 1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), size)[start]), start
+    return mixed((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), size)[start]), start, (end - start).astype(np.int32)
 
 
 def shingles(found: Words, n: int) -> Words:
