@@ -2,7 +2,7 @@
 
 ``connected_components`` labels every linked node with the smallest node that it
 reaches. ``connect_buckets`` finds the links themselves for rows that share
-buckets, without pairing up everything in a large bucket: each bucket's rows are
+buckets, without pairing up everything in a large bucket: a large bucket's rows are
 first compared with a few pivots; what that connects needs no further comparison,
 and only rows of different components are compared after that.
 """
@@ -19,6 +19,8 @@ from mobility.llm.storage import saved
 
 LOCAL_EDGES = 250_000
 PIVOTS = 3
+#: Buckets of at most so many rows are compared pair by pair.
+SMALL = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -93,39 +95,41 @@ def connect_buckets(
 ) -> DataFrame:
     """Components (node, component) of all pairs of members that share a bucket and that ``confirm`` keeps.
 
-    ``index`` has (bucket, grp) and any columns that ``may_link`` compares between the two
-    sides of a pair, which it gets as aliases. ``members`` has (grp, id); grp is the smallest
-    id of its group. ``confirm`` takes distinct pairs (a, b) of ids and returns those that link.
+    ``index`` has (bucket, grp, n_members) and any columns that ``may_link`` compares between the two
+    sides of a pair, which it gets as aliases. ``members`` has (grp, id); grp is the smallest id of
+    its group. ``confirm`` takes distinct pairs (a, b) of ids and returns those that link.
 
     The result is that of comparing all pairs: a pair is left out only when both of its
     members are already connected.
     """
+    pivots = [F.min_by("grp", F.xxhash64("grp", F.lit(k))) for k in range(PIVOTS)]
+    buckets = index.groupBy("bucket").agg(F.count("*").alias("n"), F.max("n_members").alias("most"), *[p.alias(f"p{k}") for k, p in enumerate(pivots)])
+    index = index.join(buckets.where("n > 1"), "bucket")
+    is_pivot = " or ".join(f"grp = p{k}" for k in range(PIVOTS))
     near = members.where("id != grp").select(F.col("grp").alias("a"), F.col("id").alias("b"))
-    sides = F.struct(*index.columns)
-    pivots = index.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.array(*[F.min_by(sides, F.xxhash64("grp", F.lit(k))) for k in range(PIVOTS)]).alias("pivots")
-    )
-    stars = (
-        pivots.where("n > 1").select("bucket", F.explode(F.array_distinct("pivots")).alias("p")).select("p.*").alias("x")
-        .join(index.alias("y"), F.expr("x.bucket = y.bucket and x.grp != y.grp"))
+    pairs = (
+        index.where(f"n <= {SMALL} or {is_pivot}").alias("x")
+        .join(index.alias("y"), F.expr(f"x.bucket = y.bucket and x.grp != y.grp and (x.n > {SMALL} or x.grp < y.grp)"))
         .where(may_link("x", "y"))
         .select(F.least("x.grp", "y.grp").alias("a"), F.greatest("x.grp", "y.grp").alias("b"))
     )
-    first = saved(confirm(stars.unionByName(near).distinct()), "links")
+    first = saved(confirm(pairs.unionByName(near).distinct()), "links")
     labels = connected_components(first)
 
-    named = members.join(labels, members["id"] == labels["node"], "left").select("grp", "id", F.coalesce("component", "id").alias("component"))
-    named = saved(named, "members")
+    # What is left to compare: large buckets, and members other than the first of their group.
+    rest = saved(index.where(f"n > {SMALL} or most > 1").drop("n", "most", *[f"p{k}" for k in range(PIVOTS)]), "large-buckets")
+    asked = rest.select("grp").unionByName(near.select(F.col("a").alias("grp"))).distinct()
+    named = members.join(asked, "grp", "left_semi").join(labels, F.col("id") == F.col("node"), "left")
+    named = saved(named.select("grp", "id", F.coalesce("component", "id").alias("component")), "members")
     state = named.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = _unconnected(index.join(state, "grp"), may_link).join(named.select(F.col("grp").alias("a"), F.col("id").alias("ia"), F.col("component").alias("ca")), "a")
-    rest = rest.join(named.select(F.col("grp").alias("b"), F.col("id").alias("ib"), F.col("component").alias("cb")), "b").where("ca != cb")
+    across = _unconnected(rest.join(state, "grp"), may_link).join(named.select(F.col("grp").alias("a"), F.col("id").alias("ia"), F.col("component").alias("ca")), "a")
+    across = across.join(named.select(F.col("grp").alias("b"), F.col("id").alias("ib"), F.col("component").alias("cb")), "b").where("ca != cb")
     split = named.join(state.where("low != high").select("grp"), "grp", "left_semi")
     within = split.alias("x").join(split.alias("y"), F.expr("x.grp = y.grp and x.component != y.component and x.id < y.id"))
-    pairs = rest.select(F.least("ia", "ib").alias("a"), F.greatest("ia", "ib").alias("b")).unionByName(
+    pairs = across.select(F.least("ia", "ib").alias("a"), F.greatest("ia", "ib").alias("b")).unionByName(
         within.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
-    second = confirm(pairs.distinct())
-    return connected_components(first.unionByName(second))
+    return connected_components(first.unionByName(confirm(pairs.distinct())))
 
 
 def _unconnected(index: DataFrame, may_link: Callable[[str, str], Column]) -> DataFrame:

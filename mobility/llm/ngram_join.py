@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mobility.llm.components import connect_buckets
 from mobility.llm.filters import IdFilter
 from mobility.llm.storage import saved
-from mobility.llm.text import WHITE_SPACE, mixed, shingles, words
+from mobility.llm.text import WHITE_SPACE, mixed, shingles, slices, words
 
 #: At most so many n-grams are put last in the order. Any choice gives the same links.
 FREQUENT = 1_000_000
@@ -43,10 +43,10 @@ def jaccard_components(documents: DataFrame, n: int = 5, percent: int = 80) -> D
     classes = sets.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     reps = sets.join(classes.select("id"), sets["doc_id"] == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
     reps = reps.select(F.col("doc_id").alias("id"), "size", F.xxhash64("size", "prefix").alias("alike"), "prefix")
-    groups = reps.groupBy("alike").agg(F.min("id").alias("grp"))
-    members = saved(reps.select("id", "alike").join(groups, "alike").select("grp", "id"), "prefix-groups")
-    heads = reps.join(members.where("grp = id").select("id"), "id", "left_semi")
-    index = heads.select(F.col("id").alias("grp"), "size", F.posexplode("prefix").alias("pos", "bucket"))
+    groups = saved(reps.groupBy("alike").agg(F.min("id").alias("grp"), F.count("*").alias("n_members")), "prefix-groups")
+    members = saved(reps.select("id", "alike").join(groups, "alike").select("grp", "id"), "group-members")
+    heads = reps.join(groups.select(F.col("grp").alias("id"), "n_members"), "id")
+    index = heads.select(F.col("id").alias("grp"), "n_members", "size", F.posexplode("prefix").alias("pos", "bucket"))
     shared = index.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     index = saved(index.join(shared, "bucket", "left_semi"), "prefix-index")
 
@@ -57,7 +57,7 @@ def jaccard_components(documents: DataFrame, n: int = 5, percent: int = 80) -> D
             f" and {100 + percent}L * least({x}.size - {x}.pos, {y}.size - {y}.pos) >= {percent}L * ({x}.size + {y}.size)"
         )
 
-    crowded = members.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
+    crowded = groups.where("n_members > 1").select("grp")
     wanted = members.join(index.select("grp").unionByName(crowded).distinct(), "grp", "left_semi").select("id")
     full = saved(docs.mapInArrow(_full_sets(n, IdFilter(wanted)), "id long, shingles array<long>").dropDuplicates(["id"]), "full-sets")
 
@@ -100,7 +100,7 @@ def _frequent(docs: DataFrame, n: int, percent: int) -> np.ndarray:
     """The n-grams that most prefixes would hold if the order were by hash alone, ascending."""
 
     def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             rows = [x[: 3 * _prefix_length(len(x), percent) // 2] for x in _distinct(batch, n)]
             yield pa.RecordBatch.from_arrays([_lists(rows).values], names=["gram"])
 
@@ -113,7 +113,7 @@ def _frequent(docs: DataFrame, n: int, percent: int) -> np.ndarray:
 
 def _summaries(n: int, percent: int, frequent: np.ndarray):
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             sizes, first, second, prefixes = [], [], [], []
             for grams in _distinct(batch, n):
                 at = np.minimum(np.searchsorted(frequent, grams), max(len(frequent) - 1, 0))
@@ -132,7 +132,7 @@ def _full_sets(n: int, wanted: IdFilter):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted(np.ascontiguousarray(batch["doc_id"].to_numpy()))))
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(list(_distinct(batch, n)))], names=["id", "shingles"])
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(list(_distinct(part, n)))], names=["id", "shingles"])
 
     return sets

@@ -7,6 +7,7 @@ never splits a character.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK = 1 << 21
+CHUNK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -73,6 +74,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``size`` bytes of its column ``text``, or one longer row."""
+    offsets = text_bytes(batch["text"])[1]
+    cuts = (np.flatnonzero(np.diff(offsets[:-1] // size)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def words(column: pa.Array, separators: np.ndarray) -> Words:
     """All words of a text column, in order. Memory beyond the result is bounded by ``CHUNK``, or one longer word."""
     data, offsets = text_bytes(column)
