@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobility.llm.text import NOT_ALPHANUMERIC, Words, words
+from mobility.llm.text import NOT_ALPHANUMERIC, Words, slices, words
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 BENCHMARK_BYTES = 256 << 20
 RESULT = "doc_id long, n_words long, n_hit long, items array<long>, longest_match long, longest_item long, longest_at long"
 
@@ -106,13 +106,10 @@ def find_matches(documents: DataFrame, items: DataFrame, window: int = 13) -> Da
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum([0 if x is None else x for x in batch["size"].to_pylist()])
-            cuts = np.flatnonzero(np.diff(sizes // SHARD_BYTES, prepend=0)).tolist()
-            for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-                if b > a:
-                    yield _shard_matches(batch.slice(a, b - a), benchmark)
+            for shard in slices(batch, SHARD_BYTES):
+                yield _shard_matches(shard, benchmark)
 
-    return documents.select("doc_id", "text", F.octet_length("text").alias("size")).mapInArrow(matched, RESULT)
+    return documents.select("doc_id", "text").mapInArrow(matched, RESULT)
 
 
 def _shard_matches(batch: pa.RecordBatch, benchmark: Benchmark) -> pa.RecordBatch:

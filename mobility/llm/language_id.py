@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility.llm.text import text_bytes
+from mobility.llm.text import slices, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDED = 8
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 64
+SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -137,21 +138,17 @@ def predict(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
             sums = np.zeros((batch.num_rows, max(len(network.languages), 1)))
-            sizes = np.maximum([0 if x is None else x for x in batch["size"].to_pylist()], 1)
-            groups = np.cumsum(sizes) // (8 << 20)
-            for group in np.unique(groups).tolist() if network.languages else []:
-                first, last = np.searchsorted(groups, [group, group + 1]).tolist()
-                windows, row, length = _windows(batch["text"].slice(first, last - first))
-                for i in range(0, len(windows), WINDOWS_AT_ONCE):
-                    part = slice(i, i + WINDOWS_AT_ONCE)
-                    found = network.probabilities(network.pooled(windows[part])[0]) * length[part, None]
-                    np.add.at(sums, first + row[part], found)
+            sizes = np.maximum(np.diff(text_bytes(batch["text"])[1]), 1)
+            windows, row, length = _windows(batch["text"])
+            for i in range(0, len(windows) if network.languages else 0, WINDOWS_AT_ONCE):
+                part = slice(i, i + WINDOWS_AT_ONCE)
+                found = network.probabilities(network.pooled(windows[part])[0]) * length[part, None]
+                np.add.at(sums, row[part], found)
             share, best = sums.max(axis=1) / sizes, sums.argmax(axis=1)
             known = [bool(network.languages and x.is_valid and _LETTER.search(x.as_py())) for x in batch["text"]]
             names = [network.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(np.where(known, np.minimum(share, 1), 0.0))], names=["doc_id", "lang_pred", "score"])
 
-    sized = documents.select("doc_id", "text", F.octet_length("text").alias("size"))
-    return sized.mapInArrow(predicted, "doc_id long, lang_pred string, score double")
+    return documents.select("doc_id", "text").mapInArrow(predicted, "doc_id long, lang_pred string, score double")

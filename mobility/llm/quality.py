@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility.llm.storage import saved
-from mobility.llm.text import WHITE_SPACE, text_bytes, words
+from mobility.llm.text import WHITE_SPACE, slices, text_bytes, words
 
 TELLING_WORDS = 4096
 WORDS_SEEN_IN = 4
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _classes() -> np.ndarray:
@@ -117,16 +117,14 @@ def text_odds(documents: DataFrame, model: TextModel, levels: tuple[str, ...]) -
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum([0 if x is None else x for x in batch["_size"].to_pylist()])
-            cuts = (np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1).tolist()
-            odds = [model.log_odds(batch["text"].slice(a, b - a)) for a, b in zip([0, *cuts], [*cuts, batch.num_rows]) if b > a]
+            odds = [model.log_odds(part["text"]) for part in slices(batch, SLICE_BYTES)]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(np.concatenate(odds or [np.zeros(0)]))], names=[*kept, "text_odds"])
 
     names = [f"level{i}" for i in range(len(levels))]
     kept = ["doc_id", *names]
     columns = [F.col(c).cast("string").alias(n) for c, n in zip(levels, names)]
     schema = "doc_id long, " + "".join(f"{n} string, " for n in names) + "text_odds double"
-    return documents.select("doc_id", *columns, "text", F.octet_length("text").alias("_size")).mapInArrow(rated, schema)
+    return documents.select("doc_id", *columns, "text").mapInArrow(rated, schema)
 
 
 def _logit(p: Column) -> Column:
