@@ -92,12 +92,13 @@ def connect_buckets(
     members: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
     may_link: Callable[[str, str], Column] = lambda a, b: F.lit(True),
+    members_may_link: Callable[[str, str], Column] = lambda a, b: F.lit(True),
 ) -> DataFrame:
     """Components (node, component) of all pairs of members that share a bucket and that ``confirm`` keeps.
 
     ``index`` has (bucket, grp, n_members) and any columns that ``may_link`` compares between the two
-    sides of a pair, which it gets as aliases. ``members`` has (grp, id); grp is the smallest id of
-    its group. ``confirm`` takes distinct pairs (a, b) of ids and returns those that link.
+    sides of a pair, which it gets as aliases. ``members`` has (grp, id) and any
+    columns that ``members_may_link`` compares; grp is the smallest id of its group. ``confirm`` takes distinct pairs (a, b) of ids and returns those that link.
 
     The result is that of comparing all pairs: a pair is left out only when both of its
     members are already connected.
@@ -120,15 +121,15 @@ def connect_buckets(
     rest = saved(index.where(f"n > {SMALL} or most > 1").drop("n", "most", *[f"p{k}" for k in range(PIVOTS)]), "large-buckets")
     asked = rest.select("grp").unionByName(near.select(F.col("a").alias("grp"))).distinct()
     named = members.join(asked, "grp", "left_semi").join(labels, F.col("id") == F.col("node"), "left")
-    named = saved(named.select("grp", "id", F.coalesce("component", "id").alias("component")), "members")
+    named = saved(named.select(*members.columns, F.coalesce("component", "id").alias("component")), "members")
     state = named.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    across = _unconnected(rest.join(state, "grp"), may_link).join(named.select(F.col("grp").alias("a"), F.col("id").alias("ia"), F.col("component").alias("ca")), "a")
-    across = across.join(named.select(F.col("grp").alias("b"), F.col("id").alias("ib"), F.col("component").alias("cb")), "b").where("ca != cb")
+    apart = F.expr("x.component != y.component") & members_may_link("x", "y")
+    across = _unconnected(rest.join(state, "grp"), may_link).alias("p").join(named.alias("x"), F.expr("p.a = x.grp"))
+    across = across.join(named.alias("y"), F.expr("p.b = y.grp") & apart)
     split = named.join(state.where("low != high").select("grp"), "grp", "left_semi")
-    within = split.alias("x").join(split.alias("y"), F.expr("x.grp = y.grp and x.component != y.component and x.id < y.id"))
-    pairs = across.select(F.least("ia", "ib").alias("a"), F.greatest("ia", "ib").alias("b")).unionByName(
-        within.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    )
+    within = split.alias("x").join(split.alias("y"), F.expr("x.grp = y.grp and x.id < y.id") & apart)
+    ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    pairs = across.select(*ordered).unionByName(within.select(*ordered))
     return connected_components(first.unionByName(confirm(pairs.distinct())))
 
 
