@@ -37,8 +37,9 @@ def utc_month(ts: Column | str) -> Column:
 def utc_instant(value: Column, data_type: T.DataType) -> Column:
     """A timestamp column as an instant; wall-clock times without a zone are read as UTC."""
     if isinstance(data_type, T.TimestampNTZType):
-        local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), value)
-        return local.cast("timestamp")
+        seconds = F.date_part(F.lit("SECOND"), value)
+        parts = (F.year(value), F.month(value), F.dayofmonth(value), F.hour(value), F.minute(value), seconds)
+        return F.make_timestamp(*parts, F.lit("UTC"))
     return value
 
 

@@ -54,7 +54,7 @@ def tract_geometry(boundaries: DataFrame) -> DataFrame:
     per_row = boundaries.select(
         "geoid10",
         "geometry",
-        F.coalesce(F.size("geometry"), F.lit(0)).alias("_polygons"),
+        F.coalesce(F.array_size("geometry"), F.lit(0)).alias("_polygons"),
         F.array_min(xs).alias("_min_x"),
         F.array_max(xs).alias("_max_x"),
         F.array_min(ys).alias("_min_y"),

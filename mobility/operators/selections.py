@@ -10,6 +10,7 @@ evaluated in the same distributed join rather than one query per selection.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,37 +27,30 @@ PAIR_SOURCE = "view_no_car_box"
 
 
 def selected_rows(
-    demand: DataFrame, selections: DataFrame, sources: Iterable[str] | None = None
+    demand: DataFrame, selections: DataFrame, sources: Iterable[str] | None = None, boundaries: DataFrame | None = None
 ) -> DataFrame:
-    """Demand rows (with view fields) kept by each tract or car-bin selection, with ``selection_id``.
+    """Demand rows (with view fields) kept by each selection, with ``selection_id``.
 
     ``sources`` limits which source views count; by default all tract and bin
-    sources. A mark named twice keeps its rows once; NULL keys match nothing.
+    sources, and with ``boundaries`` the box plot's pairs as well. A selection keeps
+    a row once, however many of its marks match it; NULL keys match nothing.
     """
     allowed = set(sources) if sources is not None else {*TRACT_SOURCES, CAR_BIN_SOURCE}
     rows = with_view_fields(demand)
-    parts = []
-    tract_sources = [s for s in TRACT_SOURCES if s in allowed]
-    if tract_sources:
-        tract_keys = (
-            selections.where(F.col("source_view").isin(tract_sources) & F.col("geoid10").isNotNull())
-            .select("selection_id", F.col("geoid10").alias("tract_id"))
-            .distinct()
-        )
-        parts.append(rows.join(tract_keys, on="tract_id", how="inner"))
-    if CAR_BIN_SOURCE in allowed:
-        bin_keys = (
-            selections.where((F.col("source_view") == CAR_BIN_SOURCE) & F.col("car_bin").isNotNull())
-            .select("selection_id", "car_bin")
-            .distinct()
-        )
-        parts.append(rows.join(bin_keys, on="car_bin", how="inner"))
-    if not parts:
-        return rows.withColumn("selection_id", F.lit(None).cast("long")).where(F.lit(False))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    key = ["tract_id", "car_bin", "no_car_bin"]
+    keys = rows.select(*key).distinct()
+    marks = selections.select("selection_id", "source_view", F.col("geoid10").alias("tract_id"), "car_bin", "no_car_bin")
+    matched = [
+        keys.join(marks.where(F.col("source_view").isin(*(allowed & set(TRACT_SOURCES)))).select("selection_id", "tract_id"), "tract_id"),
+        keys.join(marks.where(F.col("source_view").isin(*(allowed & {CAR_BIN_SOURCE}))).select("selection_id", "car_bin"), "car_bin"),
+    ]
+    if boundaries is not None:
+        pairs = marks.where(F.col("source_view") == PAIR_SOURCE).select("selection_id", "no_car_bin", "tract_id")
+        with_shape = boundary_keys(boundaries).select(F.col("geoid10").alias("tract_id"))
+        matched.append(keys.join(with_shape, "tract_id", "left_semi").join(pairs, ["no_car_bin", "tract_id"]))
+    kept = reduce(DataFrame.unionByName, matched).distinct()
+    same = F.expr(" and ".join(f"r.{c} <=> k.{c}" for c in key))
+    return rows.alias("r").join(kept.alias("k"), same).select("r.*", "k.selection_id")
 
 
 def selected_pair_rows(demand: DataFrame, boundaries: DataFrame, selections: DataFrame) -> DataFrame:

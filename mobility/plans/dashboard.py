@@ -95,6 +95,12 @@ def view_walk_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.view_walk_demand(inputs.demand(spark, tables_dir))
 
 
+def transit_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend of mean log trips per capita on mean transit share."""
+    marks = views.view_transit_demand(inputs.demand(spark, tables_dir), inputs.boundaries(spark, tables_dir))
+    return stats.linear_trend(marks, x="avg_transit_share", y="avg_log_trips_per_capita")
+
+
 def walk_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend of mean trips per capita on mean walk share."""
     marks = views.view_walk_demand(inputs.demand(spark, tables_dir))
@@ -172,11 +178,8 @@ def selected_demand_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     demand = inputs.stored_demand(spark, tables_dir)
     boundaries = inputs.boundaries(spark, tables_dir)
     saved = inputs.selections(spark, tables_dir)
-    by_key = selections.selected_rows(
-        demand, saved, sources=[selections.CAR_BIN_SOURCE, "view_income_demand", "view_walk_demand"]
-    )
-    by_pair = selections.selected_pair_rows(demand, boundaries, saved)
-    rows = by_key.unionByName(by_pair)
+    others = [selections.CAR_BIN_SOURCE, "view_income_demand", "view_walk_demand"]
+    rows = selections.selected_rows(demand, saved, others, boundaries)
     marks = views.view_demand_map(rows, boundaries, by=["selection_id"])
     return marks.select(
         "selection_id",
@@ -395,6 +398,7 @@ FROM ({marks})
 
 INCOME_DEMAND_TREND_SQL = _trend_sql(VIEW_INCOME_DEMAND_SQL, "avg_median_income", "avg_log_trips_per_capita")
 NO_CAR_DEMAND_TREND_SQL = _trend_sql(VIEW_NO_CAR_DEMAND_SQL, "avg_no_car_share", "avg_log_trips_per_household")
+TRANSIT_DEMAND_TREND_SQL = _trend_sql(VIEW_TRANSIT_DEMAND_SQL, "avg_transit_share", "avg_log_trips_per_capita")
 WALK_DEMAND_TREND_SQL = _trend_sql(VIEW_WALK_DEMAND_SQL, "avg_walk_share", "avg_trips_per_capita")
 INCOME_HOUSEHOLD_TRENDS_SQL = (
     "SELECT 'avg_log_trips_per_household' AS y_measure, * FROM ("

@@ -16,6 +16,10 @@ from mobility.streaming.trips import (
 )
 
 
+# A failed micro-batch repeats no more than this.
+BATCH_BYTES = 64 << 30
+
+
 def literal_glob(path: str) -> str:
     """A glob matching exactly ``path``.
 
@@ -29,7 +33,7 @@ def literal_glob(path: str) -> str:
 def _trip_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = inputs.table_path(tables_dir, inputs.TRIPS)
     schema = spark.read.parquet(path).schema
-    return read_trip_stream(spark, literal_glob(path), schema)
+    return read_trip_stream(spark, literal_glob(path), schema, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_clean_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,9 @@ def replace_table(
     """Replaces catalog table ``table`` (``namespace.name``) with ``df`` and returns the table.
 
     ``df`` is first conformed to ``schema`` and written in full to a new
-    version folder under ``root``; the catalog entry is swapped afterwards.
+    version folder under ``root``; the catalog entry is then pointed at it in one
+    step, or made anew if the table's columns have changed. Older versions stay
+    for their readers, until whoever runs the warehouse removes them.
     """
     namespace, _, name = table.rpartition(".")
     if namespace:
@@ -41,8 +43,12 @@ def replace_table(
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     version = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
     write_parquet(df, version)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
+    if spark.catalog.tableExists(table) and spark.table(table).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
     return spark.table(table)
 
 

@@ -104,6 +104,10 @@ def _all_fields(fields: Column, positions: list[int], test) -> Column:
     )
 
 
+# A decimal number, or what Spark writes for values that aren't finite.
+NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)$"
+
+
 def _line_is_valid(fields: Column, schema: T.StructType) -> Column:
     """Whether a line's cleaned fields fit the schema: field count, id length, month, numbers.
 
@@ -127,7 +131,7 @@ def _line_is_valid(fields: Column, schema: T.StructType) -> Column:
         lambda v: v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull(),
     )
     valid = valid & _all_fields(
-        fields, kinds.get("number", []), lambda v: v.try_cast("double").isNotNull()
+        fields, kinds.get("number", []), lambda v: v.rlike(NUMBER)
     )
     return valid
 

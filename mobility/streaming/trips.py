@@ -20,13 +20,25 @@ from mobility.operators.trips import clean_trips
 
 # Column recording which micro-batch wrote an aggregate row.
 BATCH_COLUMN = "batch_id"
+# By default a stream ignores files much older than the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 def read_trip_stream(
-    spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw trip Parquet files under ``source`` (a folder or glob) as a stream."""
-    reader = spark.readStream.schema(schema)
+    """Raw trip Parquet files under ``source`` (a folder or glob) as a stream.
+
+    Files count whatever their modification time: backfills and copies that keep
+    old times are read too. One of the two limits bounds a micro-batch.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

@@ -52,6 +52,7 @@ CASES = [
     (dashboard.income_household_trends, dashboard.INCOME_HOUSEHOLD_TRENDS_SQL),
     (dashboard.view_demand_map, dashboard.VIEW_DEMAND_MAP_SQL),
     (dashboard.view_walk_demand, dashboard.VIEW_WALK_DEMAND_SQL),
+    (dashboard.transit_demand_trend, dashboard.TRANSIT_DEMAND_TREND_SQL),
     (dashboard.walk_demand_trend, dashboard.WALK_DEMAND_TREND_SQL),
     (dashboard.view_no_car_map, dashboard.VIEW_NO_CAR_MAP_SQL),
     (dashboard.tract_geometry, dashboard.TRACT_GEOMETRY_SQL),
