@@ -6,12 +6,17 @@ own view, which keeps showing every mark so the selection can be changed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility.operators.selections import restrict_to_selection
 from mobility.operators.views import (
+    MONTH_RANGE,
     SHARED_RANGES,
+    filter_month,
     view_car_share_bins,
     view_demand_map,
     view_income_demand,
@@ -52,27 +57,27 @@ def dashboard_marks(
     demand: DataFrame,
     boundaries: DataFrame,
     ranges=SHARED_RANGES,
-    selection: DataFrame | None = None,
-    source_view: str | None = None,
+    months: tuple[int, int] = MONTH_RANGE,
+    held: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The surviving marks of the five linked views under one filter state.
 
-    ``selection`` holds the selected marks (``geoid10``, ``car_bin`` and
-    ``no_car_bin`` columns, as saved selections have) made in ``source_view``;
-    ``None`` means no selection, and an empty selection keeps no rows in the
-    other views. ``mark_key`` is the tract id, the car bin as text, or
-    ``no_car_bin|geoid10`` (empty after the bar when the tract has no boundary).
+    ``months`` is the first and last month to count, ``ranges`` the shared mark ranges.
+    ``held`` maps each view that holds a selection to its selected marks (``geoid10``,
+    ``car_bin`` and ``no_car_bin`` columns, as saved selections have). A row must pass the
+    selections of all other views; an empty selection keeps no rows there. ``mark_key`` is
+    the tract id, the car bin as text, or ``no_car_bin|geoid10`` (empty after the bar when
+    the tract has no boundary).
     """
-    filtered = None
-    if selection is not None:
-        if source_view not in DASHBOARD_VIEWS:
-            raise ValueError(f"{source_view} is not one of the linked views")
-        filtered = restrict_to_selection(demand, boundaries, selection, source_view)
-    parts = [
-        _view_marks(name, demand if filtered is None or name == source_view else filtered, boundaries, ranges)
-        for name in DASHBOARD_VIEWS
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    held = held or {}
+    if unknown := set(held) - set(DASHBOARD_VIEWS):
+        raise ValueError(f"not among the linked views: {sorted(unknown)}")
+    demand = filter_month(demand, *months)
+    parts = []
+    for name in DASHBOARD_VIEWS:
+        rows = demand
+        for source, selection in held.items():
+            if source != name:
+                rows = restrict_to_selection(rows, boundaries, selection, source)
+        parts.append(_view_marks(name, rows, boundaries, ranges))
+    return reduce(DataFrame.unionByName, parts)

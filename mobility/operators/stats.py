@@ -8,7 +8,9 @@ task, so a bin holding a large share of the marks is still split across tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -292,3 +294,43 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None, exact:
         "min_value",
         "max_value",
     )
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A least-squares model of one column by several others, around their means."""
+
+    mean: float
+    means: dict[str, float]
+    coefficients: dict[str, float]
+
+    @property
+    def intercept(self) -> float:
+        return self.mean - sum(self.coefficients[x] * self.means[x] for x in self.means)
+
+    def predicted(self) -> Column:
+        """The model's value for a row."""
+        return sum(((F.col(x) - F.lit(self.means[x])) * F.lit(b) for x, b in self.coefficients.items()), F.lit(self.mean))
+
+
+def linear_model(marks: DataFrame, y: str, xs: Sequence[str]) -> LinearModel:
+    """Least squares with an intercept over the rows without NULLs in ``y`` and ``xs``.
+
+    Spark sums up the covariances; only those reach the driver. Where columns are constant or
+    depend on each other, the smallest coefficients (of scaled columns) that fit are taken.
+    """
+    names = [*xs, y]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    found = marks.dropna(subset=names).agg(
+        *[F.coalesce(F.avg(c), F.lit(0.0)) for c in names], *[F.coalesce(F.covar_pop(a, b), F.lit(0.0)) for a, b in pairs]
+    ).first()
+    means, covariance = dict(zip(names, found)), np.zeros((len(names), len(names)))
+    for (a, b), value in zip(pairs, found[len(names) :]):
+        covariance[names.index(a), names.index(b)] = covariance[names.index(b), names.index(a)] = value
+    spread = np.sqrt(np.diag(covariance)[:-1])
+    # A constant column keeps some rounding noise.
+    varies = spread > 1e-12 * np.abs([means[x] for x in xs])
+    scale = np.where(varies, spread, 1.0)
+    scaled = covariance[:-1, :-1] / np.outer(scale, scale) * np.outer(varies, varies)
+    weights = np.linalg.pinv(scaled, rcond=1e-11, hermitian=True) @ (covariance[:-1, -1] / scale * varies) / scale
+    return LinearModel(means[y], {x: means[x] for x in xs}, dict(zip(xs, weights.tolist())))

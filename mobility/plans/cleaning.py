@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobility.operators import census as census_ops
 from mobility.operators import demand as demand_ops
+from mobility.operators import mix
 from mobility.operators import trips as trip_ops
 from mobility.plans import inputs
 from mobility.schemas import (
@@ -83,6 +84,21 @@ def tract_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_ops.tract_hour_profile(inputs.clean_trips(spark, tables_dir))
 
 
+def dropoff_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips from each pickup tract to each drop-off tract per month."""
+    return mix.dropoff_flows(inputs.raw_trips(spark, tables_dir))
+
+
+def company_share_by_tract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cab company's share of every pickup tract's clean trips."""
+    return mix.company_shares(inputs.raw_trips(spark, tables_dir))
+
+
+def payment_mix_by_tract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment type's share of a pickup tract's clean trips per month."""
+    return mix.payment_shares(inputs.raw_trips(spark, tables_dir))
+
+
 def trip_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips failing each cleaning rule, and the number kept."""
     return trip_ops.trip_rejection_report(inputs.raw_trips(spark, tables_dir))
@@ -357,3 +373,32 @@ FROM (
   FROM ({CLEAN_TRIPS_SQL})
   GROUP BY ALL)
 """
+
+_KEPT_TRIPS_SQL = f"""
+SELECT *, lpad(CAST(pickup_census_tract AS VARCHAR), 11, '0') AS tract_id,
+       CAST(month(trip_start_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS month
+FROM taxi_trips
+WHERE {" AND ".join(f"({test})" for _, test in _TRIP_RULES_SQL)}
+"""
+
+DROPOFF_FLOWS_SQL = f"""
+SELECT tract_id AS pickup_tract_id,
+       CASE WHEN dropoff_census_tract BETWEEN 0 AND 99999999999
+            THEN lpad(CAST(dropoff_census_tract AS VARCHAR), 11, '0') END AS dropoff_tract_id,
+       month, count(*) AS trip_count
+FROM ({_KEPT_TRIPS_SQL})
+GROUP BY ALL
+"""
+
+COMPANY_SHARE_BY_TRACT_SQL = f"""
+SELECT tract_id, company, trip_count,
+       CAST(trip_count AS DOUBLE) / sum(trip_count) OVER (PARTITION BY tract_id) AS share
+FROM (SELECT tract_id, rtrim(lower(t.company), ' ') AS company, count(*) AS trip_count
+      FROM ({_KEPT_TRIPS_SQL}) t GROUP BY ALL)
+"""
+
+PAYMENT_MIX_BY_TRACT_SQL = f"""
+SELECT tract_id, month, payment_type, trip_count,
+       CAST(trip_count AS DOUBLE) / sum(trip_count) OVER (PARTITION BY tract_id, month) AS share
+FROM (SELECT tract_id, month, payment_type, count(*) AS trip_count FROM ({_KEPT_TRIPS_SQL}) GROUP BY ALL)
+"""

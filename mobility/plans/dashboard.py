@@ -8,6 +8,9 @@ pipeline from raw trips.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from mobility.plans import inputs
 from mobility.plans.publishing import BUILD_DEMAND_SQL, materialize_extract
 from mobility.session import new_work_dir
 
+logger = logging.getLogger(__name__)
+
 
 def demand_view_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each demand row with log rates and car and no-car bins."""
@@ -196,29 +201,60 @@ def dashboard_refresh(
     tables_dir: str,
     output_dir: str | None = None,
     selection_id: int | None = None,
+    months: tuple[int, int] = views.MONTH_RANGE,
+    ranges: Mapping[str, tuple[float, float] | None] = views.SHARED_RANGES,
+    held_views: Sequence[str] = (),
 ) -> DataFrame:
     """The five linked views' surviving marks under one filter state, read from one extract.
 
-    With ``selection_id``, that saved selection filters the four views other
-    than the one it was made in.
+    The marks saved in each of ``held_views``, or only those of ``selection_id``, filter
+    the other views. A held view without saved marks filters nothing.
     """
     target = output_dir or new_work_dir(spark, "dashboard")
     extract = materialize_extract(
         spark, inputs.demand(spark, tables_dir), inputs.boundaries(spark, tables_dir), target
     )
-    selection, source = None, None
-    if selection_id is not None:
-        selection = inputs.selections(spark, tables_dir).where(F.col("selection_id") == selection_id)
-        sources = [r.source_view for r in selection.select("source_view").distinct().collect()]
-        if len(sources) != 1:
-            raise ValueError(f"selection {selection_id} must come from exactly one view, found {sources}")
-        source = sources[0]
-    marks = dashboard_ops.dashboard_marks(
-        extract.demand, extract.boundaries, selection=selection, source_view=source
-    )
+    held = {}
+    if selection_id is not None or held_views:
+        saved = inputs.selections(spark, tables_dir)
+        if selection_id is not None:
+            saved = saved.where(F.col("selection_id") == selection_id)
+        if held_views:
+            saved = saved.where(F.col("source_view").isin(*held_views))
+        sources = [r.source_view for r in saved.select("source_view").distinct().collect()]
+        if selection_id is not None and not sources:
+            raise ValueError(f"selection {selection_id} has no saved marks")
+        held = {source: saved.where(F.col("source_view") == source) for source in sources}
+    marks = dashboard_ops.dashboard_marks(extract.demand, extract.boundaries, ranges, months, held)
     return marks.select("view_name", "mark_key", F.col("n_rows").cast("long"))
 
 
+def dashboard_held_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The linked views in summer, for middle incomes, with all saved car-share bins and income-view tracts held."""
+    return dashboard_refresh(
+        spark,
+        tables_dir,
+        months=(6, 8),
+        ranges={**views.SHARED_RANGES, "avg_median_income": (20000.0, 120000.0)},
+        held_views=("view_car_share_bins", "view_income_demand"),
+    )
+
+
+def expected_tract_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each tract's demand lies from what income, education, car ownership and transit use suggest.
+
+    The model's intercept and coefficients are logged.
+    """
+    marks = views.view_income_demand(inputs.stored_demand(spark, tables_dir))
+    target = "avg_log_trips_per_capita"
+    model = stats.linear_model(marks, target, ["avg_median_income", "avg_bachelors_rate", "avg_no_car_share", "avg_transit_share"])
+    logger.info("%s: intercept %r, coefficients %r", target, model.intercept, model.coefficients)
+    expected = model.predicted()
+    return marks.select(
+        "tract_id", target, expected.alias("expected_log_trips_per_capita"), (F.col(target) - expected).alias("gap")
+    )
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their names. Tests run it next to the Spark jobs and compare the results.
 

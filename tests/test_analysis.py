@@ -252,7 +252,7 @@ def test_a_selection_filters_the_other_views_but_not_its_own(spark):
     picked = spark.createDataFrame(
         [("A", None, None)], "geoid10 string, car_bin long, no_car_bin long"
     )
-    marks = dashboard_marks(demand, b, selection=picked, source_view="view_income_demand").collect()
+    marks = dashboard_marks(demand, b, held={"view_income_demand": picked}).collect()
     by_view = {}
     for r in marks:
         by_view.setdefault(r.view_name, set()).add(r.mark_key)
@@ -260,7 +260,7 @@ def test_a_selection_filters_the_other_views_but_not_its_own(spark):
     assert by_view["view_walk_demand"] == {"A"} and by_view["view_demand_map"] == {"A"}
     assert by_view["view_car_share_bins"] == {"10"}
     empty = picked.limit(0)
-    marks = dashboard_marks(demand, b, selection=empty, source_view="view_car_share_bins").collect()
+    marks = dashboard_marks(demand, b, held={"view_car_share_bins": empty}).collect()
     assert {r.view_name for r in marks} == {"view_car_share_bins"}
 
 
@@ -324,3 +324,34 @@ def test_month_change_skips_gaps_and_zero_bases(spark):
     )
     hours = {r.hour: (r.trip_count, r.trip_share) for r in tract_hour_profile(trips).collect()}
     assert hours == {0: (2, 2 / 3), 23: (1, 1 / 3)}
+
+
+def test_selections_held_in_two_views_and_a_month_range(spark):
+    demand = demand_rows(
+        spark,
+        [{"tract_id": t, "car_share": c, "month": m} for t, c, m in (("A", 0.5, 6), ("A", 0.5, 5), ("B", 0.5, 7), ("A", 0.9, 8), ("B", 0.9, 8))],
+    )
+    b = spark.createDataFrame([("A", "1", [square(0, 0)]), ("B", "1", [square(0, 0)])], BOUNDARY_SCHEMA)
+    schema = "geoid10 string, car_bin long, no_car_bin long"
+    held = {
+        "view_income_demand": spark.createDataFrame([("A", None, None), ("A", None, None)], schema),
+        "view_car_share_bins": spark.createDataFrame([(None, 10, None), (None, None, None)], schema),
+    }
+    rows = {(r.view_name, r.mark_key): r.n_rows for r in dashboard_marks(demand, b, months=(6, 8), held=held).collect()}
+    assert rows == {
+        ("view_income_demand", "A"): 1, ("view_income_demand", "B"): 1,
+        ("view_car_share_bins", "10"): 1, ("view_car_share_bins", "18"): 1,
+        ("view_no_car_box", "1|A"): 1, ("view_demand_map", "A"): 1, ("view_walk_demand", "A"): 1,
+    }
+
+
+def test_linear_model_fits_a_plane_and_bears_dependent_columns(spark):
+    points = [(float(a), 1000.0 * b, 3.0 + 2 * a - 0.5 * b) for a, b in ((0, 0), (1, 0), (0, 1), (2, 3), (5, 1))]
+    df = spark.createDataFrame(points, "a double, b double, y double").selectExpr("*", "2 * a as twice", "7.1D as same")
+    model = stats.linear_model(df, "y", ["a", "b"])
+    assert math.isclose(model.intercept, 3) and math.isclose(model.coefficients["a"], 2) and math.isclose(model.coefficients["b"], -0.0005)
+    for xs in (["a", "b"], ["a", "b", "twice", "same"]):
+        for r in df.withColumn("p", stats.linear_model(df, "y", xs).predicted()).collect():
+            assert abs(r.p - r.y) < 1e-9
+    assert stats.linear_model(df, "y", ["same"]).coefficients == {"same": 0.0}
+    assert stats.linear_model(df.limit(0), "y", ["a"]).intercept == 0.0

@@ -66,6 +66,9 @@ CASES = [
     (dashboard.selected_demand_map, dashboard.SELECTED_DEMAND_MAP_SQL),
     (dashboard.dashboard_refresh, dashboard.DASHBOARD_REFRESH_SQL),
     (cleaning.tract_hour_profile, cleaning.TRACT_HOUR_PROFILE_SQL),
+    (cleaning.dropoff_flows, cleaning.DROPOFF_FLOWS_SQL),
+    (cleaning.company_share_by_tract, cleaning.COMPANY_SHARE_BY_TRACT_SQL),
+    (cleaning.payment_mix_by_tract, cleaning.PAYMENT_MIX_BY_TRACT_SQL),
     (publishing.tract_month_change, publishing.TRACT_MONTH_CHANGE_SQL),
     (streams.stream_clean_trips, streams.STREAM_CLEAN_TRIPS_SQL),
     (streams.stream_tract_month_aggregate, streams.STREAM_TRACT_MONTH_AGGREGATE_SQL),
