@@ -117,12 +117,12 @@ def refresh_demand(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def loaded_row_count(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The post-load row count of the demand table after a full refresh."""
-    return rows_loaded(spark.table(_refresh(spark, tables_dir, output_dir).table))
+    return spark.createDataFrame([(_refresh(spark, tables_dir, output_dir).rows_loaded,)], "rows_loaded long")
 
 
 def preview_demand(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten rows of the loaded demand table after a full refresh."""
-    return preview(spark.table(_refresh(spark, tables_dir, output_dir).table))
+    return spark.createDataFrame(_refresh(spark, tables_dir, output_dir).preview, DEMAND_SCHEMA)
 
 
 def build_demand(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -204,9 +204,9 @@ def demand_csv_round_trip(spark: SparkSession, tables_dir: str, output_dir: str
     demand = write_and_reopen(spark, inputs.demand(spark, tables_dir), f"{root}/demand")
     export_single_csv(demand, f"{root}/csv", CSV_ORDER)
     loaded = read_csv_strict(spark, f"{root}/csv").select(*DEMAND_COLUMNS)
-    missing = demand.exceptAll(loaded).limit(1).count()
-    extra = loaded.exceptAll(demand).limit(1).count()
-    if missing or extra:
+    # Every distinct row must occur as often in the file as in the table.
+    both = demand.select(*DEMAND_COLUMNS, F.lit(1).alias("_n")).unionByName(loaded.withColumn("_n", F.lit(-1)))
+    if not both.groupBy(*DEMAND_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n != 0").isEmpty():
         raise ValueError("the CSV round trip changed the demand rows")
     return loaded
 
