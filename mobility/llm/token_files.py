@@ -175,7 +175,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     )
                     before += n
 
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    # Numbers of more than five digits don't sort as text.
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
+    earlier = Window.orderBy(number, "path").rowsBetween(Window.unboundedPreceding, -1)
     totals = files.mapInArrow(counted, "path string, n long").select("path", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     rows = files.mapInArrow(decoded, "path string, doc_id long, start long, n_tokens long, ids binary")
     return rows.join(totals, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
