@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobility.llm import decontamination, embedding_dedup, language_id, line_dedup, ngram_join, packing, quality, secrets, token_files
+from mobility.llm import alignment, decontamination, embedding_dedup, language_id, line_dedup, ngram_join, packing, personal_data, quality, secrets, token_files
 from mobility.session import new_work_dir
 
 SECTIONS = ("source", "lang")
@@ -57,14 +57,15 @@ def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")
 
 
+def listed(spans: str) -> Column:
+    """Spans as ``kind:start:end``, with commas between."""
+    return F.expr(f"array_join(transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in each document: counts by format, a digest of those, and all places."""
     documents = table(spark, tables_dir, "documents")
     found = secrets.find_secrets(documents, secrets.common_words(documents))
-
-    def listed(items: str) -> Column:
-        return F.expr(f"array_join(transform({items}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
-
     counts = {f"n_{k}": F.expr(f"cast(size(filter(spans, x -> x.kind = '{k}')) as long)") for k in secrets.KINDS}
     digest = F.sha2(listed("filter(spans, x -> x.kind != 'guess')"), 256)
     return found.select(
@@ -100,3 +101,19 @@ def token_file_contents(spark: SparkSession, tables_dir: str, tokenizer: str | N
     path = output_dir or new_work_dir(spark, "token-files")
     token_files.write_token_files(table(spark, tables_dir, "documents"), path, tokenizer or default_tokenizer())
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary relate in each document."""
+    pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokens(table(spark, tables_dir, "documents"), byte_level or default_tokenizer(), pieces)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by fixed format, a digest of those, and all places."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+    counts = [F.expr(f"cast(size(filter(spans, x -> x.kind = '{k}')) as long)").alias(f"n_{k}") for k in personal_data.KINDS]
+    base = ", ".join(f"'{k}'" for k in personal_data.BASE_KINDS)
+    digest = F.sha2(listed(f"filter(spans, x -> x.kind in ({base}))"), 256)
+    n = len(personal_data.BASE_KINDS)
+    return found.select("doc_id", *counts[:n], digest.alias("base_sha256"), listed("spans").alias("spans"), *counts[n:])

@@ -14,7 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_PIECES = 1_200_000
+#: Bytes that a worker's cache may take, and the longest piece that it keeps: others hardly recur.
+CACHE_BYTES = 96 << 20
+LONGEST_CACHED = 40
+#: What a cached piece takes besides its characters and ids.
+ENTRY_BYTES = 200
 _SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?= \S)")
 #: A run of Latin letters is one word to the vocabulary, and a full stop or comma after it another.
@@ -29,12 +33,16 @@ def _shown_bytes() -> dict[int, str]:
 
 
 class Encoder:
-    """Encodes texts with a ``tokenizers`` file, as its ``encode(text, add_special_tokens=False)`` does."""
+    """Encodes texts with a ``tokenizers`` file, as its ``encode(text, add_special_tokens=False)`` does.
 
-    def __init__(self, path: str):
+    With ``plain``, the names of special tokens within a text are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.tokenize = self.tokenizer.model.tokenize
         self.shown = _shown_bytes()
         made = json.loads(self.tokenizer.to_str())
@@ -47,6 +55,7 @@ class Encoder:
         #: Ids of the pieces that begin a line, and of those after a space, which their keys leave out.
         self.first: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit little-endian numbers; none for a null or an empty text."""
@@ -71,10 +80,14 @@ class Encoder:
         known, key = (self.after_space, piece[1:]) if piece[:1] == " " else (self.first, piece)
         ids = known.get(key)
         if ids is None:
-            if len(self.first) + len(self.after_space) >= CACHED_PIECES:
+            ids = self._new(piece)
+            if len(piece) > LONGEST_CACHED:
+                return ids
+            if self.held >= CACHE_BYTES:
                 self._forget()
                 known = self.after_space if piece[:1] == " " else self.first
-            ids = known[key] = self._new(piece)
+            known[key] = ids
+            self.held += ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
     def _new(self, piece: str) -> bytes:
@@ -95,6 +108,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The worker's encoder for a tokenizer file."""
-    return Encoder(path)
+    return Encoder(path, plain)
