@@ -12,6 +12,8 @@ left matrix brings in a row of the right one, and equal columns add up.
 from __future__ import annotations
 
 import hashlib
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,18 +26,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility.llm.storage import saved
-from mobility.llm.tokens import encoder
+from mobility.llm.tokens import CACHE_BYTES, ENTRY_BYTES, encoder
 
 #: Entries that a block of rows of a product is made from, at most, unless one row needs more.
 BLOCK = 1 << 20
+_LOOSE_SPACES = re.compile("^ |  | $")
 #: Tokens of texts that are aligned at once.
-TOKENS_AT_ONCE = 1 << 18
+TOKENS_AT_ONCE = 1 << 14
 #: Pairs of ids, and a pair is its first id times this plus its second.
 WIDE = 1 << 20
 #: Pairs whose counts every task gets. Those of rarer pairs are joined.
 FREQUENT_PAIRS = 1_000_000
 #: Distinct pairs that a task adds up before it passes them on.
-HELD_PAIRS = 2_000_000
+HELD_PAIRS = 500_000
 NAMES = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_group_links", "n_best", "count_sum", "groups_sha256", "rare", "times"]
 
 
@@ -118,21 +121,41 @@ class Pair:
         self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.bytes_a[i] = bytes(bytes_of[c] for c in token) if all(c in bytes_of for c in token) else token.encode()
-        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        pieces = list(map(self.b.id_to_piece, range(self.b.get_piece_size())))
+        #: Without pieces that go on after a space, a text can be encoded word by word.
+        self.by_word = not any(re.search("[^▁]▁", x) for x in pieces)
+        self.known: dict[str, bytes] = {}
+        self.held = 0
         self.bytes_b = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
         #: Each id as text with what follows it: within a group's ids of one tokenizer, and at their end.
         self.shown = [f"{i}{end}".encode() for table, last in ((self.bytes_a, "|"), (self.bytes_b, ";")) for i in range(len(table)) for end in (",", last)]
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Both tokenizers' ids of each text with a space before it; none for empty texts and where the tokens don't give back the text's bytes."""
-        out, none = [], np.zeros(0, "<u4")
-        for text, ids in zip(texts, self.b.encode([x or "" for x in texts], num_threads=1)):
-            whole = " " + text if text else ""
-            other = self.a.encode(whole)
-            told = [b"".join(map(table.__getitem__, x)) for table, x in ((self.bytes_a, other.tolist()), (self.bytes_b, ids))]
-            out.append((other, np.array(ids, "<u4")) if whole and told == [whole.encode()] * 2 else (none, none))
-        return out
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        """Both tokenizers' ids of each text with a space before it, as little-endian 32-bit numbers.
+
+        None for an empty text, and where the tokens don't give back the text's bytes.
+        """
+        second = self._pieces(texts)
+        first = [self.a.encode(" " + text).tobytes() if b else b"" for text, b in zip(texts, second)]
+        if not self.a.by_piece:
+            for i in (i for i, a in enumerate(first) if a):
+                if b"".join(map(self.bytes_a.__getitem__, np.frombuffer(first[i], "<u4").tolist())) != f" {texts[i]}".encode():
+                    first[i] = second[i] = b""
+        return first, second
+
+    def _pieces(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of b, or none where they don't give back the text. Words between single spaces are encoded alone, and once while they are known."""
+        split = [[] if not x else x.split(" ") if self.by_word and not _LOOSE_SPACES.search(x) else [x] for x in texts]
+        new = list({w for words in split for w in words} - self.known.keys())
+        for word, ids in zip(new, self.b.encode(new, num_threads=1)):
+            told = b"".join(map(self.bytes_b.__getitem__, ids))
+            self.known[word] = ids = array("I", ids).tobytes() if told == f" {word}".encode() else b""
+            self.held += ENTRY_BYTES + len(word) + len(ids)
+        found = [list(map(self.known.__getitem__, words)) for words in split]
+        if self.held > CACHE_BYTES:
+            self.known, self.held = {}, 0
+        return [b"" if b"" in ids else b"".join(ids) for ids in found]
 
     def groups_text(self, a: np.ndarray, b: np.ndarray, found: Aligned) -> list[bytes]:
         """Parts that join to ``a1,a2|b1;a3|b2,b3;``, one for each token."""
@@ -157,10 +180,9 @@ def token_ids(documents: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, row = tokenizer_pair(path_a, path_b), TaskContext.get().partitionId() << 33
         for batch in (batch.slice(i, 256) for batch in batches for i in range(0, batch.num_rows, 256)):
-            ids = pair.encode(batch["text"].to_pylist())
-            columns = [pa.array([x[k].tobytes() for x in ids], pa.binary()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(ids))), batch["doc_id"], *columns], names=["row", "doc_id", "a", "b"])
-            row += len(ids)
+            columns = [pa.array(x, pa.binary()) for x in pair.encode(batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + batch.num_rows)), batch["doc_id"], *columns], names=["row", "doc_id", "a", "b"])
+            row += batch.num_rows
 
     return documents.select("doc_id", "text").mapInArrow(encoded, "row long, doc_id long, a binary, b binary")
 

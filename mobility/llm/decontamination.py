@@ -128,7 +128,7 @@ def _shard_matches(batch: pa.RecordBatch, benchmark: Benchmark) -> pa.RecordBatc
         at, length, low, high = at[more], length[more], low[more], high[more]
     places, suffix, lengths = np.concatenate(matches, axis=1) if matches else np.zeros((3, 0), np.int64)
     hits = np.bincount(places, minlength=len(array.hashes) + 1) - np.bincount(places + lengths, minlength=len(array.hashes) + 1)
-    doc, item = np.searchsorted(array.ends, places), benchmark.item[suffix]
+    doc, item = np.searchsorted(array.ends, places, side="right"), benchmark.item[suffix]
     best = _longest(doc, places, suffix, lengths, docs)
     covered = np.concatenate(([0], np.cumsum(np.cumsum(hits)[:-1] > 0)))
     starts = np.concatenate(([0], array.ends))[:-1] if docs else np.zeros(0, np.int64)

@@ -7,7 +7,6 @@ windows that cover all of it, and its languages' probabilities are the windows'
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +24,6 @@ EMBEDDED = 8
 WINDOWS_AT_ONCE = 64
 SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -147,7 +145,7 @@ def predict(documents: DataFrame, network: ByteNetwork) -> DataFrame:
                 found = network.probabilities(network.pooled(windows[part])[0]) * length[part, None]
                 np.add.at(sums, row[part], found)
             share, best = sums.max(axis=1) / sizes, sums.argmax(axis=1)
-            known = [bool(network.languages and x.is_valid and _LETTER.search(x.as_py())) for x in batch["text"]]
+            known = [bool(network.languages and x.is_valid and any(map(str.isalpha, x.as_py()))) for x in batch["text"]]
             names = [network.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(np.where(known, np.minimum(share, 1), 0.0))], names=["doc_id", "lang_pred", "score"])
 

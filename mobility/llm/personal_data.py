@@ -208,7 +208,10 @@ def train(rated: DataFrame, limit: int = 20_000) -> SpanModel:
     spans = rated.select("doc_id", F.explode("spans").alias("x")).select("doc_id", "x.*")
     seen = {(r.kind, tuple(r.votes)): r["count"] for r in spans.groupBy("kind", "votes").count().collect()}
     share, chance = reliabilities(seen)
-    sample = spans.select("kind", "votes", "features", F.xxhash64("doc_id", "kind", "start").alias("place")).orderBy("place", "features").limit(limit).collect()
+    places = spans.select("kind", "votes", "features", F.xxhash64("doc_id", "kind", "start").alias("place"))
+    # Few rows beyond the sample are sorted: those below the hash that about twice the limit stay under.
+    above = max(1 - 2 * limit / max(sum(seen.values()), 1), 0.0)
+    sample = places.where(F.col("place") <= 2**63 - 1 - int(above * 2**64)).orderBy("place", "features").limit(limit).collect()
     given = np.array([r.votes for r in sample], np.int64).reshape(len(sample), len(LABELERS)) + 1
     return fit_spans([r.features for r in sample], _personal(given, np.array([share[r.kind] for r in sample]), chance))
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,32 +72,51 @@ def features(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
 def train(labelled: DataFrame, limit: int = 12_000) -> TextModel:
     """Fits the model on (doc_id, text, good), on the ``limit`` rows with the lowest hashes of doc_id.
 
-    Rows with a null good are left out. Without both good and bad examples every text has even odds.
+    Rows with a null good are left out. Without both good and bad examples every text has even odds. Only word
+    statistics and features reach the driver, never texts.
     """
-    sample = labelled.where("good is not null").select("text", "good", F.xxhash64("doc_id").alias("place")).orderBy("place").limit(limit)
-    table = saved(sample, "quality-sample").orderBy("place").toArrow().combine_chunks()
-    good = np.array(table["good"].to_pylist(), bool)
-    if not good.any() or good.all():
+    known = labelled.where("good is not null").select("text", "good", F.xxhash64("doc_id").alias("place"))
+    last = known.select("place").orderBy("place").limit(limit).agg(F.max("place")).first()[0]
+    sample = saved(known.where(F.col("place") <= F.lit(last)), "quality-sample")
+    n, kept = sample.agg(F.count("*"), F.count_if("good")).first()
+    if not 0 < kept < n:
         return TextModel(np.zeros(0, np.uint64), np.zeros(10), np.zeros(9), np.ones(9))
-    column = pa.concat_arrays(table["text"].chunks)
-    vocabulary = _telling_words(column, good)
-    dense, row, word = features(column, vocabulary)
-    mean, scale = dense.mean(axis=0), dense.std(axis=0) + 1e-6
-    return TextModel(vocabulary, _fitted(np.clip((dense - mean) / scale, -5, 5), row, word, len(vocabulary), good), mean, scale)
-
-
-def _telling_words(column: pa.Array, good: np.ndarray) -> np.ndarray:
-    """Hashes, ascending, of the words whose presence most changes the share of good documents, in standard errors."""
-    found = words(column, WHITE_SPACE)
-    every, at = np.unique(found.hashes, return_inverse=True)
-    pairs = np.unique(found.row_of_word * len(every) + at)
-    there = good[pairs // len(every)]
-    held, kept = np.bincount(pairs % len(every), minlength=len(every)), np.bincount(pairs % len(every), there, len(every))
-    share = good.mean()
-    surprise = np.abs(kept - held * share) / np.sqrt(held * share * (1 - share))
-    surprise[held < WORDS_SEEN_IN] = 0
-    chosen = np.argsort(-surprise, kind="stable")[:TELLING_WORDS]
-    return np.sort(every[chosen[surprise[chosen] > 3]])
+    vocabulary = _telling_words(sample, kept / n)
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+            dense, row, word = features(part["text"], vocabulary)
+            cuts = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)), pa.int32())
+            columns = [pa.array(dense.tolist(), pa.list_(pa.float64())), pa.ListArray.from_arrays(cuts, pa.array(word, pa.int64()))]
+            yield pa.RecordBatch.from_arrays([part["place"], part["good"], *columns], names=["place", "good", "dense", "words"])
+
+    found = sample.mapInArrow(told, "place long, good boolean, dense array<double>, words array<long>").orderBy("place", "good", "dense").toArrow()
+    dense = np.array(found["dense"].to_pylist())
+    word = found["words"].combine_chunks()
+    row = np.repeat(np.arange(len(dense)), np.asarray(pc.list_value_length(word)))
+    mean, scale, good = dense.mean(axis=0), dense.std(axis=0) + 1e-6, np.array(found["good"].to_pylist())
+    weights = _fitted(np.clip((dense - mean) / scale, -5, 5), row, np.asarray(pc.list_flatten(word)), len(vocabulary), good)
+    return TextModel(vocabulary, weights, mean, scale)
+
+
+def _telling_words(sample: DataFrame, share: float) -> np.ndarray:
+    """Hashes, ascending, of the words whose presence most changes the share of good texts, in standard errors."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+            found = words(part["text"], WHITE_SPACE)
+            every, at = np.unique(found.hashes, return_inverse=True)
+            pairs = np.unique(found.row_of_word * max(len(every), 1) + at)
+            good = np.array(part["good"].to_pylist(), bool)[pairs // max(len(every), 1)]
+            at = pairs % max(len(every), 1)
+            sums = [np.bincount(x, minlength=len(every)).astype(np.int64) for x in (at, at[good])]
+            yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), *map(pa.array, sums)], names=["word", "held", "kept"])
+
+    counts = sample.mapInArrow(counted, "word long, held long, kept long").groupBy("word").agg(F.sum("held").alias("held"), F.sum("kept").alias("kept"))
+    surprise = F.abs(F.col("kept") - F.col("held") * share) / F.sqrt(F.col("held") * (share * (1 - share)))
+    told = counts.where(F.col("held") >= WORDS_SEEN_IN).select("word", surprise.alias("surprise")).where("surprise > 3")
+    chosen = told.orderBy(F.desc("surprise"), "word").limit(TELLING_WORDS).toArrow()["word"].to_numpy()
+    return np.sort(np.ascontiguousarray(chosen).view(np.uint64))
 
 
 def _fitted(dense: np.ndarray, row: np.ndarray, word: np.ndarray, size: int, good: np.ndarray, steps: int = 400) -> np.ndarray:
@@ -151,7 +171,7 @@ def rate_documents(documents: DataFrame, model: TextModel, levels: tuple[str, ..
         names = [f"level{k}" for k in range(i + 1)]
         known = " and ".join(f"{n} is not null" for n in names)
         groups = rated.where(known).groupBy(*names).agg(F.count("*").alias("n"), F.sum("p").alias("good"))
-        prior = _prior_documents(groups, overall)
+        prior = _prior_documents(groups, names[:-1])
         out = out.join(groups, names, "left")
         others = (F.col("good") - F.col("p") + prior * F.col("share")) / (F.col("n") - 1 + prior)
         out = out.withColumn("share", F.coalesce(others, "share")).drop("n", "good")
@@ -160,18 +180,21 @@ def rate_documents(documents: DataFrame, model: TextModel, levels: tuple[str, ..
     return out.select("doc_id", F.col("p").alias("text_score"), F.col("share").alias("site_share"), "quality", (F.col("quality") >= least).alias("keep"))
 
 
-def _prior_documents(groups: DataFrame, overall: float) -> float:
+def _prior_documents(groups: DataFrame, within: list[str]) -> float:
     """How many average documents a group's own are weighed against, by the method of moments over all groups.
 
-    The more groups differ beyond chance, the fewer.
+    The more the groups of one place ``within`` the level above differ beyond chance, the fewer.
     """
-    n, total, squares, apart = groups.agg(
-        F.count("*"), F.sum("n"), F.sum(F.col("n") * F.col("n").cast("double")), F.sum(F.col("n") * (F.col("good") / F.col("n") - overall) ** 2)
+    size = F.col("n").cast("double")
+    places = groups.groupBy(*within).agg(
+        F.count("*").alias("k"), F.sum(size).alias("total"), F.sum(size * size).alias("squares"), F.sum("good").alias("good"), F.sum(F.col("good") ** 2 / size).alias("own")
+    ).where("k > 1")
+    chance, apart, expected, weight = places.withColumn("chance", F.expr("good / total * (1 - good / total)")).agg(
+        F.expr("sum(chance * total) / sum(total)"), F.expr("sum(own - good * good / total)"), F.expr("sum((k - 1) * chance)"), F.expr("sum(total - squares / total)")
     ).first()
-    if not n or n < 2:
+    if chance is None:
         return 100.0
-    chance = overall * (1 - overall)
-    between = (apart - (n - 1) * chance) / (total - squares / total)
+    between = (apart - expected) / weight
     return min(max(chance / between - 1, 1.0), 10_000.0) if between > 0 else 10_000.0
 
 

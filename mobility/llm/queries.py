@@ -100,7 +100,7 @@ def token_file_contents(spark: SparkSession, tables_dir: str, tokenizer: str | N
     """Writes the documents' token ids to files and reads them back: each document's place, number of ids and their checksum."""
     path = output_dir or new_work_dir(spark, "token-files")
     token_files.write_token_files(table(spark, tables_dir, "documents"), path, tokenizer or default_tokenizer())
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, path, checksums=True)
 
 
 def token_alignment(spark: SparkSession, tables_dir: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:

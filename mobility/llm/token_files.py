@@ -15,6 +15,7 @@ word of each block, words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ BLOCK = 256
 #: Ids per word, and bits per id, of each selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 500_000
 FILE_BYTES = 32 << 20
 
 
@@ -146,8 +147,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     ranges.mapInArrow(coded, "segment binary").select(F.col("segment").cast("string").alias("value")).write.text(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) per document: start counts the ids before it, ids are little-endian 32-bit numbers."""
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) per document: start counts the ids before it, ids are little-endian 32-bit numbers.
+
+    With ``checksums``, ids_crc32 stands for the ids: the unsigned CRC-32 of their bytes.
+    """
+    name, kind = ("ids_crc32", "long") if checksums else ("ids", "binary")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,27 +162,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
                 before = 0
                 for n, (keys, named, lengths, blocks, words) in segments(content.as_py()):
                     ends = np.cumsum(lengths)
-                    data = pa.py_buffer(unpack_ids(n, blocks, words).astype("<u4").tobytes())
-                    offsets = pa.py_buffer(np.concatenate(([0], ends * 4)).astype(np.int32).tobytes())
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([name] * len(keys)),
-                            pa.array(keys, mask=named == 0),
-                            pa.array(before + ends - lengths),
-                            pa.array(lengths),
-                            pa.Array.from_buffers(pa.binary(), len(keys), [None, offsets, data]),
-                        ],
-                        names=["path", "doc_id", "start", "n_tokens", "ids"],
-                    )
+                    data = unpack_ids(n, blocks, words).astype("<u4").tobytes()
+                    cuts = np.concatenate(([0], ends * 4)).astype(np.int32)
+                    if checksums:
+                        ids = pa.array([crc32(memoryview(data)[a:b]) for a, b in zip(cuts.tolist(), cuts[1:].tolist())], pa.int64())
+                    else:
+                        ids = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(cuts.tobytes()), pa.py_buffer(data)])
+                    columns = [pa.array([file] * len(keys)), pa.array(keys, mask=named == 0), pa.array(before + ends - lengths), pa.array(lengths), ids]
+                    yield pa.RecordBatch.from_arrays(columns, names=["path", "doc_id", "start", "n_tokens", name])
                     before += n
 
     # Numbers of more than five digits don't sort as text.
     number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
     earlier = Window.orderBy(number, "path").rowsBetween(Window.unboundedPreceding, -1)
     totals = files.mapInArrow(counted, "path string, n long").select("path", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    rows = files.mapInArrow(decoded, "path string, doc_id long, start long, n_tokens long, ids binary")
-    return rows.join(totals, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    rows = files.mapInArrow(decoded, f"path string, doc_id long, start long, n_tokens long, {name} {kind}")
+    return rows.join(totals, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", name)
