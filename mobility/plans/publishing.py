@@ -8,8 +8,11 @@ rerun after a stop at any point overwrites every output with the same result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mobility.operators import census as census_ops
@@ -37,6 +40,7 @@ from mobility.sources.csv import (
     read_csv_strict,
     validate_staged_csv as validate_lines,
 )
+from mobility.sources.monthly import read_months, replace_months
 from mobility.sources.parquet import write_and_reopen, write_parquet
 
 # Catalog table holding the loaded demand.
@@ -131,6 +135,32 @@ def build_demand(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return write_and_reopen(spark, inputs.demand(spark, tables_dir), target)
 
 
+def _starts_in(trips: DataFrame, months: list[int]) -> Column:
+    """Trips that start in one of ``months`` of the analysed year, as ranges that can skip parts of the stored trips."""
+    start, year = trip_ops.start_instant(trips), trip_ops.YEAR_START.year
+    ends = [datetime(year + m // 12, m % 12 + 1, 1, tzinfo=timezone.utc) for m in range(13)]
+    return reduce(or_, [(start >= F.lit(ends[m - 1])) & (start < F.lit(ends[m])) for m in months], F.lit(False))
+
+
+def refresh_months(spark: SparkSession, earlier: DataFrame, delivery: DataFrame, census: DataFrame, root: str) -> DataFrame:
+    """Takes a new delivery of raw trips into the demand table kept by month at ``root``.
+
+    Only months with clean trips in ``delivery`` are computed anew, from ``earlier`` and new trips together; the files of all others
+    stay. Returns a row per month of the table: new_trips, the clean trips delivered, repeated rows included; whether the
+    month was rewritten; its rows, trips and revenue.
+    """
+    new = {r.month: r.n for r in trip_ops.clean_trips(delivery).groupBy("month").agg(F.count("*").alias("n")).collect()}
+    trips = earlier.unionByName(delivery)
+    clean = trip_ops.clean_trips(trips.where(_starts_in(trips, sorted(new))))
+    replace_months(demand_ops.build_demand(clean, census_ops.clean_census(census)), root, new)
+    counts = F.create_map(*[F.lit(x) for pair in new.items() for x in pair]) if new else F.create_map().cast("map<int,long>")
+    months = read_months(spark, root, DEMAND_SCHEMA).groupBy("month").agg(
+        F.count("*").alias("n_rows"), F.sum("trip_count").alias("trip_count"), F.sum("total_revenue").alias("total_revenue")
+    )
+    new_trips = F.coalesce(F.try_element_at(counts, "month").cast("long"), F.lit(0))
+    return months.select("month", new_trips.alias("new_trips"), (new_trips > 0).alias("rewritten"), "n_rows", "trip_count", "total_revenue")
+
+
 def export_demand_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The demand table as one sorted CSV file; returns the rows read back from it."""
     target = output_dir or new_work_dir(spark, "demand_csv")

@@ -12,6 +12,7 @@ from mobility.streaming.trips import (
     read_latest_aggregate,
     read_trip_stream,
     start_clean_trips_stream,
+    start_distinct_trips_stream,
     start_tract_month_stream,
 )
 
@@ -58,6 +59,17 @@ def stream_tract_month_aggregate(
     return read_latest_aggregate(spark, f"{root}/aggregate_log")
 
 
+def stream_distinct_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A trip store in which every trip stands once, however often its record arrives; returns the store's rows.
+
+    Called again with the same ``output_dir``, it goes on where it stopped.
+    """
+    root = (output_dir or new_work_dir(spark, "stream_distinct_trips")).rstrip("/")
+    source = _trip_source(spark, tables_dir)
+    start_distinct_trips_stream(source, f"{root}/trips", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(source.schema).parquet(f"{root}/trips")
+
+
 # Reference SQL: once every trip has arrived, the streams hold the batch results.
 STREAM_CLEAN_TRIPS_SQL = CLEAN_TRIPS_SQL
 STREAM_TRACT_MONTH_AGGREGATE_SQL = TRACT_MONTH_AGGREGATE_SQL

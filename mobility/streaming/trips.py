@@ -176,3 +176,31 @@ def compact_aggregate_log(spark: SparkSession, output: str, snapshots: str) -> i
         f"{snapshots.rstrip('/')}/{UPTO_COLUMN}={upto}"
     )
     return upto
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_distinct_trips_stream(
+    raw: DataFrame, output: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Appends each streamed trip to the Parquet folder ``output`` when its unique_key is new.
+
+    The known keys are state in ``checkpoint``, kept on disk as they are never forgotten: a copy adds
+    nothing however late it arrives, also after a stop and a restart with the same two folders.
+    """
+    conf = raw.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        writer = (
+            raw.dropDuplicates(["unique_key"])
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start(output)
+    finally:
+        conf.set(STATE_STORE, before)

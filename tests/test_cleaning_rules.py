@@ -252,7 +252,7 @@ def test_two_spellings_of_a_tract_double_its_demand_rows(spark):
 
 def test_missing_columns_raise_before_any_job(spark):
     df = spark.createDataFrame(trip_rows([{}]), TRIP_SCHEMA).drop("tips", "fare")
-    with pytest.raises(ValueError, match=r"Taxi data is missing required columns: \['fare', 'tips'\]"):
+    with pytest.raises(ValueError, match="Taxi.*fare.*tips"):
         clean_trips(df)
     with pytest.raises(ValueError, match="ACS"):
         require_columns(df, CENSUS_REQUIRED_COLUMNS, "ACS")

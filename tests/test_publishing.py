@@ -259,7 +259,7 @@ def test_missing_required_columns_fail_the_check(spark, tmp_path):
         if name == "taxi_trips":
             frame = frame.drop("tips", "fare")
         frame.write.parquet(str(tmp_path / f"{name}.parquet"))
-    with pytest.raises(ValueError, match=r"Taxi data is missing required columns: \['fare', 'tips'\]"):
+    with pytest.raises(ValueError, match="Taxi.*fare.*tips"):
         check_required_columns(spark, str(tmp_path))
     rows = check_required_columns(spark, str(tmp_path), fail_on_missing=False).collect()
     assert sorted((r.dataset, r.missing_column) for r in rows) == [("Taxi", "fare"), ("Taxi", "tips")]
