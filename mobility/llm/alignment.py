@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility.llm.storage import saved
-from mobility.llm.tokens import CACHE_BYTES, ENTRY_BYTES, encoder
+from mobility.llm.tokens import ENTRY_BYTES, encoder
 
 #: Entries that a block of rows of a product is made from, at most, unless one row needs more.
 BLOCK = 1 << 20
@@ -37,6 +37,8 @@ TOKENS_AT_ONCE = 1 << 14
 WIDE = 1 << 20
 #: Pairs whose counts every task gets. Those of rarer pairs are joined.
 FREQUENT_PAIRS = 1_000_000
+#: Bytes that the ids of known words may take.
+WORD_CACHE_BYTES = 48 << 20
 #: Distinct pairs that a task adds up before it passes them on.
 HELD_PAIRS = 500_000
 NAMES = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_group_links", "n_best", "count_sum", "groups_sha256", "rare", "times"]
@@ -153,7 +155,7 @@ class Pair:
             self.known[word] = ids = array("I", ids).tobytes() if told == f" {word}".encode() else b""
             self.held += ENTRY_BYTES + len(word) + len(ids)
         found = [list(map(self.known.__getitem__, words)) for words in split]
-        if self.held > CACHE_BYTES:
+        if self.held > WORD_CACHE_BYTES:
             self.known, self.held = {}, 0
         return [b"" if b"" in ids else b"".join(ids) for ids in found]
 

@@ -40,28 +40,27 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     flat = np.zeros(blocks * BLOCK, np.uint64)
     flat[: len(ids)] = ids
     padded[:, :BLOCK] = flat.reshape(blocks, BLOCK)
-    choice = _selectors(np.frexp(padded.astype(np.float64))[1].astype(np.uint8))
-    lengths = np.full(blocks, BLOCK)
+    choice = _selectors(np.frexp(padded.astype(np.float64))[1].astype(np.uint8)).reshape(-1)
+    values, width = padded.reshape(-1), padded.shape[1]
+    at = np.arange(blocks) * width
+    ends, begins = at + BLOCK, np.zeros(blocks * width, bool)
     if blocks:
-        lengths[-1] = len(ids) - (blocks - 1) * BLOCK
-    lane, at, steps = np.arange(blocks), np.zeros(blocks, np.int64), []
-    while len(lane):
-        steps.append((lane, at))
-        at = at + COUNTS[choice[lane, at]]
-        more = at < lengths[lane]
-        lane, at = lane[more], at[more]
-    if not steps:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    lane, at = (np.concatenate(x) for x in zip(*steps))
-    order = np.argsort(lane, kind="stable")
-    lane, at = lane[order], at[order]
-    selector = choice[lane, at]
+        ends[-1] += len(ids) - blocks * BLOCK
+    # All blocks go on by a word at a time, until each one's ids are used up.
+    while len(at):
+        begins[at] = True
+        at = at + COUNTS[choice[at]]
+        more = at < ends
+        at, ends = at[more], ends[more]
+    at = np.flatnonzero(begins)
+    selector = choice[at]
     out = selector.astype(np.uint64) << np.uint64(60)
-    for k, (count, width) in enumerate(zip(COUNTS, WIDTHS)):
+    for k, (count, bits) in enumerate(zip(COUNTS, WIDTHS)):
         here = np.flatnonzero(selector == k)
+        first = at[here]
         for i in range(count if len(here) else 0):
-            out[here] |= padded[lane[here], at[here] + i] << np.uint64(i * width)
-    return np.searchsorted(lane, np.arange(blocks)), out
+            out[here] |= values[first + i] << np.uint64(i * bits)
+    return np.searchsorted(at, np.arange(blocks) * width), out
 
 
 def _selectors(bits: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Bytes that a worker's cache may take, and the longest piece that it keeps: others hardly recur.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 160 << 20
 LONGEST_CACHED = 40
 #: What a cached piece takes besides its characters and ids.
 ENTRY_BYTES = 200
