@@ -8,7 +8,6 @@ pipeline from raw trips.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from mobility.plans import inputs
 from mobility.plans.publishing import BUILD_DEMAND_SQL, materialize_extract
 from mobility.session import new_work_dir
 
-logger = logging.getLogger(__name__)
 
 
 def demand_view_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,21 +238,29 @@ def dashboard_held_selections(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+EXPLAINED = "avg_log_trips_per_capita"
+EXPLAINED_BY = ("avg_median_income", "avg_bachelors_rate", "avg_no_car_share", "avg_transit_share")
+
+
 def expected_tract_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each tract's demand lies from what income, education, car ownership and transit use suggest.
 
-    The model's intercept and coefficients are logged.
+    ``expected_demand_model`` returns the model behind it.
     """
     marks = views.view_income_demand(inputs.stored_demand(spark, tables_dir))
-    target = "avg_log_trips_per_capita"
-    model = stats.linear_model(marks, target, ["avg_median_income", "avg_bachelors_rate", "avg_no_car_share", "avg_transit_share"])
-    logger.info("%s: intercept %r, coefficients %r", target, model.intercept, model.coefficients)
-    expected = model.predicted()
+    expected = stats.linear_model(marks, EXPLAINED, EXPLAINED_BY).predicted()
     return marks.select(
-        "tract_id", target, expected.alias("expected_log_trips_per_capita"), (F.col(target) - expected).alias("gap")
+        "tract_id", EXPLAINED, expected.alias("expected_log_trips_per_capita"), (F.col(EXPLAINED) - expected).alias("gap")
     )
 
 
+def expected_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(term, value): the intercept and the four coefficients of the model that ``expected_tract_demand`` uses."""
+    marks = views.view_income_demand(inputs.stored_demand(spark, tables_dir))
+    model = stats.linear_model(marks, EXPLAINED, EXPLAINED_BY)
+    return spark.createDataFrame([("intercept", model.intercept), *model.coefficients.items()], "term string, value double")
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their names. Tests run it next to the Spark jobs and compare the results.
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mobility.operators import fares, flows, hidden, levels, mix, neighbours, places, segments, shifts, views
+from mobility.operators import fares, flows, forecast, hidden, levels, mix, neighbours, places, segments, shifts, views
 from mobility.plans import inputs
 from mobility.session import new_work_dir
 from mobility.sources.parquet import write_and_reopen
 
+logger = logging.getLogger(__name__)
+
 TRAITS = ("avg_log_trips_per_capita", "avg_median_income", "avg_bachelors_rate", "avg_no_car_share", "avg_transit_share")
 
 
@@ -53,3 +57,16 @@ def fare_quantiles_by_area(spark: SparkSession, tables_dir: str, output_dir: str
 def demand_with_hidden_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tract's monthly trips, with a share of those whose pickup tract is hidden."""
     return hidden.demand_with_hidden_pickups(inputs.raw_trips(spark, tables_dir))
+
+
+def forecast_tract_demand(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each tract's trips on the days of December, foretold from the months before, beside what they were.
+
+    Logs the forecast's error, and those of the tract's mean day in November and in the year so far, as a warning if one
+    of these foretells better and else as information; ``forecast.forecast_errors`` returns them.
+    """
+    found = write_and_reopen(spark, forecast.forecast_days(inputs.clean_trips(spark, tables_dir)), output_dir or new_work_dir(spark, "forecast"))
+    errors = {r.method: r.error for r in forecast.forecast_errors(found).collect()}
+    best = min((e for e in errors.values() if e is not None), default=None)
+    logger.log(logging.INFO if errors["forecast_trips"] == best else logging.WARNING, "errors of the daily forecast: %s", errors)
+    return found.select("tract_id", "day", "forecast_trips", "actual_trips")

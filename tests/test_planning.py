@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from mobility.operators import fares, flows, hidden, levels, neighbours, places, segments, shifts
+from mobility.operators import fares, flows, forecast, hidden, levels, neighbours, places, segments, shifts
 from mobility.operators.demand import build_demand
 from mobility.operators.census import clean_census
 from mobility.operators.geo import GEOMETRY_TYPE
@@ -235,3 +235,37 @@ def test_a_month_can_lose_all_its_rows(spark, tmp_path):
     monthly.replace_months(rows, str(tmp_path), [1, 2])
     monthly.replace_months(rows.limit(0), str(tmp_path), [2])
     assert [tuple(r) for r in monthly.read_months(spark, str(tmp_path), rows.schema).collect()] == [(1, "a")]
+
+
+def test_forecasts_use_earlier_months_only(spark):
+    """Made-up demand that rises every month: the last month foretells the next one best."""
+    counts = {m: 2 * m for m in range(1, 13)}
+    days = [datetime(2017, 1, 1, 9, tzinfo=timezone.utc) + timedelta(days=d) for d in range(365)]
+    trips = [{"trip_start_timestamp": d} for d in days for _ in range(counts[d.month])]
+    new = {"pickup_census_tract": 17031000009}
+    clean = clean_trips(trip_table(spark, [*trips, {**new, "trip_start_timestamp": days[-1]}]))
+    found = forecast.forecast_days(clean).collect()
+    assert len(found) == 31 and {r.tract_id for r in found} == {"17031010100"}
+    assert {(r.forecast_trips, r.recent_mean, r.actual_trips) for r in found} == {(22.0, 22.0, 24)}
+    before = clean.where("month < 12")
+    assert {(r.forecast_trips, r.actual_trips) for r in forecast.forecast_days(before).collect()} == {(22.0, 0)}
+    errors = {r.method: r.error for r in forecast.forecast_errors(forecast.forecast_days(clean)).collect()}
+    assert errors["forecast_trips"] == pytest.approx(4 / (1 + found[0].long_mean)) and errors["long_mean"] > errors["forecast_trips"]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_forecasts_are_as_good_as_both_means(spark, name):
+    clean = clean_trips(spark.read.parquet(f"{tables_dir(name)}/taxi_trips.parquet"))
+    errors = {r.method: r.error for r in forecast.forecast_errors(forecast.forecast_days(clean)).collect()}
+    assert errors["forecast_trips"] <= 1.01 * min(errors.values())
+
+
+def test_the_model_behind_expected_demand(spark):
+    from mobility.plans import dashboard
+
+    folder = tables_dir("sf0.001")
+    model = {r.term: r.value for r in dashboard.expected_demand_model(spark, folder).collect()}
+    marks = {r.tract_id: r for r in dashboard.view_income_demand(spark, folder).collect()}
+    for r in dashboard.expected_tract_demand(spark, folder).collect():
+        value = model["intercept"] + sum(b * marks[r.tract_id][x] for x, b in model.items() if x != "intercept")
+        assert r.expected_log_trips_per_capita == pytest.approx(value)
