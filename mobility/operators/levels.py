@@ -57,4 +57,6 @@ def level_shifts(clean: DataFrame, first_day: date = FIRST_DAY, days: int = DAYS
         rows = [(group["tract_id"].iloc[0], first_day + timedelta(a), first_day + timedelta(b - 1), float(series[a:b].mean())) for a, b in zip(starts, ends)]
         return pd.DataFrame(rows, columns=["tract_id", "first_day", "last_day", "mean_trips"])
 
-    return daily.groupBy("tract_id").applyInPandas(runs, "tract_id string, first_day date, last_day date, mean_trips double")
+    # Few rows, but much to compute for each tract: a fixed number keeps them from being put together in one task.
+    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.repartition(parts, "tract_id").groupBy("tract_id").applyInPandas(runs, "tract_id string, first_day date, last_day date, mean_trips double")
