@@ -37,8 +37,8 @@ TOKENS_AT_ONCE = 1 << 14
 WIDE = 1 << 20
 #: Pairs whose counts every task gets. Those of rarer pairs are joined.
 FREQUENT_PAIRS = 1_000_000
-#: Bytes that the ids of known words may take.
-WORD_CACHE_BYTES = 48 << 20
+#: Bytes that the ids of known words may take, for each tokenizer.
+WORD_CACHE_BYTES = 64 << 20
 #: Distinct pairs that a task adds up before it passes them on.
 HELD_PAIRS = 500_000
 NAMES = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_group_links", "n_best", "count_sum", "groups_sha256", "rare", "times"]
@@ -117,7 +117,7 @@ class Pair:
     def __post_init__(self):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = encoder(self.path_a, plain=True), SentencePieceProcessor(model_file=self.path_b)
+        self.a, self.b = encoder(self.path_a, True, WORD_CACHE_BYTES), SentencePieceProcessor(model_file=self.path_b)
         bytes_of = {c: b for b, c in self.a.shown.items()}
         vocabulary = self.a.tokenizer.get_vocab()
         self.bytes_a = [b""] * (max(vocabulary.values()) + 1)

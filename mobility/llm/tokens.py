@@ -38,9 +38,10 @@ class Encoder:
     With ``plain``, the names of special tokens within a text are ordinary text.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, cache_bytes: int = CACHE_BYTES):
         from tokenizers import Tokenizer
 
+        self.cache_bytes = cache_bytes
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
         self.tokenize = self.tokenizer.model.tokenize
@@ -83,7 +84,7 @@ class Encoder:
             ids = self._new(piece)
             if len(piece) > LONGEST_CACHED:
                 return ids
-            if self.held >= CACHE_BYTES:
+            if self.held >= self.cache_bytes:
                 self._forget()
                 known = self.after_space if piece[:1] == " " else self.first
             known[key] = ids
@@ -108,6 +109,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, plain: bool = False) -> Encoder:
+def encoder(path: str, plain: bool = False, cache_bytes: int = CACHE_BYTES) -> Encoder:
     """The worker's encoder for a tokenizer file."""
-    return Encoder(path, plain)
+    return Encoder(path, plain, cache_bytes)
