@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -95,9 +97,10 @@ def spans(text: str, ranks: dict[str, int], least_cost: float) -> list[tuple[str
     found += [("access", *m.span(), None) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     taken, more = sorted(x[1:3] for x in found), []
+    starts, furthest = [a for a, _ in taken], list(accumulate((b for _, b in taken), max, initial=0))
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if end - start >= LEAST_LENGTH and not any(a < end and start < b for a, b in taken):
+        if end - start >= LEAST_LENGTH and furthest[bisect_left(starts, end)] <= start:
             cost = guess_cost(text[start:end], ranks)
             if cost >= least_cost:
                 more.append(("guess", start, end, cost))
