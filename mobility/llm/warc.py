@@ -14,6 +14,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[^\r\n]*\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 
@@ -42,13 +44,42 @@ def plain_text(markup: str) -> str:
 
 
 def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """(status line, headers in lower case, payload) of an HTTP response; a block without a status line is all payload."""
+    """(status line, headers in lower case, payload) of an HTTP response; a block without a status line is all payload.
+
+    The values of a repeated header stand in one entry, with line feeds between.
+    """
     if not block.startswith(b"HTTP/"):
         return "", {}, block
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    named = (x.partition(":") for x in lines if ":" in x)
-    return status, {name.strip().lower(): value.strip() for name, _, value in named}, payload
+    headers: dict[str, list[str]] = {}
+    for name, _, value in (x.partition(":") for x in lines if ":" in x):
+        headers.setdefault(name.strip().lower(), []).append(value.strip())
+    return status, {name: "\n".join(values) for name, values in headers.items()}, payload
+
+
+def plain_payload(payload: bytes, headers: dict[str, str]) -> bytes:
+    """The payload without chunks and without gzip or deflate compression; what can't be read so stays as it is."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        payload = _joined_chunks(payload)
+    if re.search("gzip|deflate", headers.get("content-encoding", "").lower()):
+        for window in (47, -15):  # with a gzip or zlib header, and without any
+            try:
+                return zlib.decompressobj(window).decompress(payload)
+            except zlib.error:
+                continue
+    return payload
+
+
+def _joined_chunks(payload: bytes) -> bytes:
+    parts, at = [], 0
+    while size := _CHUNK.match(payload, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(payload[size.end() : size.end() + n])
+        at = size.end() + n + 2
+    return b"".join(parts) if parts and at >= len(payload) else payload
 
 
 def _decoded(payload: bytes, headers: dict[str, str]) -> str:
@@ -67,7 +98,8 @@ def derived_id(source: str | None, kind: str) -> str:
 def derive(record_id: str | None, uri: str | None, date: str | None, block: bytes | None) -> list[tuple]:
     """The conversion and the metadata record of one response, as rows of ``FIELDS``."""
     status, headers, payload = split_response(block or b"")
-    page = _decoded(payload, headers)
+    page = _decoded(plain_payload(payload, headers), headers)
+    source = digest(payload)
     title, language = _TITLE.search(page), _LANGUAGE.search(page)
     about = {
         "status": status,
@@ -75,8 +107,9 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: byte
         "language": language[1] if language else "",
         "outlinks": list(dict.fromkeys(html.unescape(x) for x in _LINK.findall(page))),
         "conversion": derived_id(record_id, "conversion"),
+        "source_headers": headers,
+        "source_digest": source,
     }
-    source = digest(payload)
     blocks = (("conversion", "text/plain; charset=utf-8", plain_text(page)), ("metadata", "application/json", json.dumps(about, ensure_ascii=False)))
     return [(derived_id(record_id, kind), kind, record_id, uri, date, mime, source, digest(text.encode()), list(headers.items()), text) for kind, mime, text in blocks]
 
