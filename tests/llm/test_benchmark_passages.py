@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from mobility.llm import decontamination, language_id
 
@@ -48,3 +51,16 @@ def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame(list(enumerate(["10²", "½ ①", "", None, "bako"])), "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language_id.predict(docs, language_id.train(known)).collect()}
     assert found == {0: "und", 1: "und", 2: "und", 3: "und", 4: "xx"}
+
+
+def test_memory_for_a_small_benchmark(spark):
+    """Matching 6 MB of texts takes at most 64 MB at once."""
+    rng = random.Random(1)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(600), "text": [" ".join(rng.choices(vocabulary, k=2000)) for _ in range(600)]})
+    benchmark = decontamination.Benchmark(spark.createDataFrame([(1, "w1 w2 w3")], "item_id long, text string"), 3)
+    tracemalloc.start()
+    found = sum(part.num_rows for part in decontamination.matched(iter([batch]), benchmark))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 600 and most < 64 << 20
