@@ -91,3 +91,15 @@ def test_alignment_equals_comparing_byte_ranges(spark, monkeypatch, frequent):
 @needs_tokenizers
 def test_alignment_of_an_empty_table(spark):
     assert alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []
+
+
+@needs_tokenizers
+def test_ids_take_two_bytes_and_known_words_can_go(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    pair = alignment.Pair(*FILES)
+    (first,), (second,) = pair.encode(["one two"])
+    stored = {r.doc_id: (len(r.a), len(r.b)) for r in alignment.token_ids(docs, *FILES).collect()}
+    assert stored == {1: (len(first) // 2, len(second) // 2), 2: (0, 0)}
+    assert pair.known and pair.a.after_space
+    pair.forget()
+    assert not pair.known and not pair.a.after_space and pair.encode(["one two"]) == ([first], [second])
